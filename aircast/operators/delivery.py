@@ -65,7 +65,11 @@ def delivery_summary(receipts: DataFrame) -> DataFrame:
 
 
 def _latest(events: DataFrame, n: int) -> DataFrame:
-    order = [F.col("delivery_ts").desc_nulls_last(), F.col("audit_id").asc_nulls_last()]
+    # Newest first, then audit id; the remaining columns only make the order total.
+    order = [F.col("delivery_ts").desc_nulls_last(), F.col("audit_id").asc_nulls_last(),
+             *[F.col(c).asc_nulls_first() for c in ("alert_key", "subscription_id", "ward_id",
+                                                    "forecast_date", "daqi_band", "phone_masked",
+                                                    "message_id", "delivery_status")]]
     top = events.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
