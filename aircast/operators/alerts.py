@@ -39,7 +39,8 @@ def match_alerts(breach_rows: DataFrame, active: DataFrame, min_band: int = 4) -
     its threshold; a threshold below ``min_band`` acts as ``min_band``."""
     b = breach_rows.select("ward_id", F.col("ds").alias("forecast_date"), "yhat_pm25",
                            "daqi_band", "daqi_label")
-    cond = (F.col("daqi_band") >= F.greatest(F.col("daqi_threshold"), F.lit(min_band)))
+    # A NULL threshold never matches: the comparison is NULL and the row is filtered out.
+    cond = (F.col("daqi_band") >= F.col("daqi_threshold")) & (F.col("daqi_band") >= min_band)
     m = active.join(b, "ward_id").filter(cond)
     return m.select(
         alert_key(F.col("subscription_id"), F.col("ward_id"), F.col("forecast_date"),

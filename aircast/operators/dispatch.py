@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aircast.operators.alerts import assign_batches, payload_json
 from aircast.sources.sinks import insert_new
@@ -38,6 +37,22 @@ class HttpSender:
                 raise RuntimeError(f"gateway answered {resp.status}")
 
 
+class OutboxSender:
+    """Write each batch as one JSON file to an outbox folder that a relay posts from."""
+
+    def __init__(self, folder: str, source: str = "aircast"):
+        self.folder, self.source = folder, source
+
+    def __call__(self, alerts: list[dict]) -> None:
+        import os
+        import uuid
+
+        os.makedirs(self.folder, exist_ok=True)
+        path = os.path.join(self.folder, f"batch-{uuid.uuid4().hex}.json")
+        with open(path, "w", encoding="utf-8") as fh:
+            json.dump({"alerts": alerts, "source": self.source}, fh)
+
+
 def _post_batches(sender: Callable[[list[dict]], None]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf.empty:

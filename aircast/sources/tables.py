@@ -80,8 +80,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
 def stream_folder(spark: SparkSession, folder: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of a landing folder of many files that share one table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+    """Streaming scan of a landing folder (and its subfolders) of files sharing one schema."""
+    reader = (spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
