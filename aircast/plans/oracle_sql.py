@@ -274,3 +274,139 @@ SELECT subscription_id, forecast_date, count(DISTINCT alert_key) AS n_alerts,
        arg_min(daqi_band, (-epoch_us(created_at), alert_key)) AS last_band,
        min(daqi_band) AS min_band, max(daqi_band) AS max_band
 FROM k GROUP BY subscription_id, forecast_date HAVING count(DISTINCT daqi_band) >= 2"""
+
+SEASONAL_NAIVE_FORECAST_SQL = SEASONAL_NAIVE_CTE + f"""
+SELECT ward_id, ds, step, yhat AS yhat_pm25, 'SeasonalNaive' AS model,
+       {{'band': band, 'label': {LABEL_CASE.format(b='band')}}} AS daqi
+FROM (SELECT *, {BAND_CASE.format(v='yhat')} AS band FROM fc)"""
+
+HOLDOUT_NAIVE_SCORES_SQL = SERIES_CTE + """,
+split AS (SELECT ward_id, ds, y, ds <= (SELECT max(ds) - 28 FROM ts) AS is_train FROM ts WHERE y IS NOT NULL),
+tr AS (SELECT * FROM split WHERE is_train), te AS (SELECT * FROM split WHERE NOT is_train),
+season AS (SELECT ward_id, ds, y, count(*) OVER (PARTITION BY ward_id) - rn + 1 AS pos
+  FROM (SELECT *, row_number() OVER (PARTITION BY ward_id ORDER BY ds DESC) AS rn FROM tr) WHERE rn <= 7),
+last_tr AS (SELECT ward_id, max(ds) AS last_ds, count(*) AS k FROM season GROUP BY ward_id),
+n_tr AS (SELECT ward_id, count(*) AS n_train FROM tr GROUP BY ward_id),
+n_te AS (SELECT ward_id, count(*) AS n_test, max(ds) AS last_test FROM te GROUP BY ward_id),
+paired AS (SELECT te.ward_id, te.y, s.y AS yhat FROM te JOIN last_tr l USING (ward_id)
+  JOIN season s ON s.ward_id = te.ward_id AND s.pos = ((te.ds - l.last_ds - 1) % l.k) + 1
+  WHERE l.k >= 7),
+sc AS (SELECT ward_id,
+    100 * avg(abs(y - yhat) / CASE WHEN (abs(y) + abs(yhat)) / 2 = 0 THEN 1 ELSE (abs(y) + abs(yhat)) / 2 END) AS smape,
+    avg(abs(y - yhat)) AS mae FROM paired GROUP BY ward_id),
+w AS (SELECT ward_id, coalesce(n_train, 0) AS n_train, coalesce(n_test, 0) AS n_test, last_test
+      FROM n_tr FULL OUTER JOIN n_te USING (ward_id))
+SELECT w.ward_id, 'SeasonalNaive' AS model,
+  CASE WHEN w.n_train < 7 OR w.n_test = 0 THEN 'inf'::DOUBLE ELSE sc.smape END AS smape_backtest,
+  CASE WHEN w.n_train < 7 OR w.n_test = 0 THEN 'inf'::DOUBLE ELSE sc.mae END AS mae_backtest,
+  CAST(CASE WHEN w.n_train < 7 OR w.n_test = 0 THEN 0 ELSE w.last_test - l.last_ds END AS INTEGER) AS horizon,
+  CAST(w.n_train AS INTEGER) AS n_train, CAST(w.n_test AS INTEGER) AS n_test,
+  CASE WHEN w.n_train < 7 THEN 'too few training rows: ' || w.n_train || ', need 7'
+       WHEN w.n_test = 0 THEN 'no holdout rows' END AS error
+FROM w LEFT JOIN last_tr l USING (ward_id) LEFT JOIN sc USING (ward_id)"""
+
+LAG_TRAINING_WINDOWS_SQL = SERIES_CTE + """,
+o AS (SELECT ward_id, ds, y, row_number() OVER (PARTITION BY ward_id ORDER BY ds) - 1 AS t,
+             count(*) OVER (PARTITION BY ward_id) AS n FROM ts WHERE y IS NOT NULL),
+a AS (SELECT ward_id, list(y ORDER BY ds) AS ys, list(ds ORDER BY ds) AS dss, max(n) AS n FROM o GROUP BY ward_id)
+SELECT ward_id, dss[t + 1] AS target_start, ys[t - 27:t] AS lags, ys[t + 1:t + 7] AS targets
+FROM (SELECT *, unnest(range(28, CAST(n - 6 AS BIGINT))) AS t FROM a)"""
+
+CONSENT_AUDIT_SQL = f"""
+WITH kept AS (SELECT * FROM subscription_feed
+              WHERE resident_id IS NOT NULL AND ward_id IS NOT NULL AND subscription_id IS NOT NULL),
+cand AS (SELECT DISTINCT subscription_id FROM kept WHERE opt_in_status = 'ACTIVE'),
+cur AS ({CURRENT_SUBSCRIPTIONS_SQL}), res AS ({CURRENT_RESIDENTS_SQL}),
+j AS (SELECT c.subscription_id, c.resident_id, c.ward_id, c.opt_in_status, r.resident_id AS rid, r.ward_id AS rward
+      FROM cur c JOIN cand USING (subscription_id) LEFT JOIN res r ON r.resident_id = c.resident_id)
+SELECT subscription_id, resident_id, ward_id, reason FROM (
+  SELECT *, CASE WHEN opt_in_status IS NULL THEN 'STATUS_NULL'
+                 WHEN opt_in_status <> 'ACTIVE' THEN 'STATUS_' || opt_in_status
+                 WHEN rid IS NULL THEN 'NO_RESIDENT'
+                 WHEN rward IS DISTINCT FROM ward_id THEN 'WARD_MISMATCH' END AS reason FROM j)
+WHERE reason IS NOT NULL"""
+
+CONTACT_VIEW_SQL = f"""
+SELECT subscription_id, resident_id, ward_id, daqi_threshold, preferred_language, phone_e164_masked
+FROM ({ACTIVE_SUBSCRIPTIONS_SQL})"""
+
+DELIVERY_EVENTS_WITH_SUBSCRIPTION_SQL = f"""
+SELECT e.*, a.daqi_threshold FROM ({DELIVERY_EVENTS_SQL}) e
+JOIN ({ACTIVE_SUBSCRIPTIONS_SQL}) a ON a.subscription_id = e.subscription_id"""
+
+ALERTS_BY_THRESHOLD_SQL = f"""
+SELECT daqi_threshold AS sensitivity_threshold, count(DISTINCT alert_key) AS n_alerts
+FROM ({DELIVERY_EVENTS_WITH_SUBSCRIPTION_SQL}) GROUP BY daqi_threshold"""
+
+DISCARDED_CORRECTIONS_SQL = r"""
+WITH typed AS (
+  SELECT ward_id, ward_name,
+    CASE WHEN regexp_matches(reading_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN CAST(try_strptime(reading_date, '%Y-%m-%d') AS DATE) END AS reading_date,
+    CASE WHEN regexp_matches(trim(pm25_ugm3), '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(pm25_ugm3) AS DOUBLE) END AS pm25,
+    CASE WHEN regexp_matches(trim(no2_ugm3), '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(no2_ugm3) AS DOUBLE) END AS no2,
+    CASE WHEN regexp_matches(trim(o3_ugm3), '^-?[0-9]+(\.[0-9]+)?$') THEN CAST(trim(o3_ugm3) AS DOUBLE) END AS o3,
+    _source_file, _line, _ingested_at
+  FROM ward_readings),
+k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ward_id, reading_date
+        ORDER BY _ingested_at, _source_file, _line, pm25 NULLS FIRST, no2 NULLS FIRST, o3 NULLS FIRST) AS rn
+      FROM typed WHERE ward_id IS NOT NULL AND reading_date IS NOT NULL) WHERE rn = 1)
+SELECT DISTINCT t.ward_id, t.reading_date, t._source_file AS source_file, t._line AS line,
+       t._ingested_at AS ingested_at, t.pm25, t.no2, t.o3,
+       k.pm25 AS kept_pm25, k.no2 AS kept_no2, k.o3 AS kept_o3
+FROM typed t JOIN k ON t.ward_id = k.ward_id AND t.reading_date = k.reading_date
+WHERE t.pm25 IS DISTINCT FROM k.pm25 OR t.no2 IS DISTINCT FROM k.no2 OR t.o3 IS DISTINCT FROM k.o3"""
+
+MESSAGE_FEED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY delivery_ts DESC NULLS LAST, audit_id, alert_key NULLS FIRST,
+         subscription_id NULLS FIRST, ward_id NULLS FIRST, forecast_date NULLS FIRST, daqi_band NULLS FIRST,
+         phone_masked NULLS FIRST, message_id NULLS FIRST, delivery_status NULLS FIRST) AS INTEGER) AS rank,
+       strftime(delivery_ts, '%H:%M:%S') AS sent, ward_id,
+       'Band ' || CAST(daqi_band AS VARCHAR) || ' (' || daqi_label || ')' AS daqi,
+       phone_masked AS phone,
+       'Air quality alert for ' || ward_id || ': DAQI band ' || CAST(daqi_band AS VARCHAR) || ' (' || daqi_label
+         || ') forecast for ' || strftime(forecast_date, '%Y-%m-%d')
+         || '. Sensitive groups should limit time outdoors.' AS body,
+       delivery_status AS status
+FROM ({DELIVERY_EVENTS_SQL}) ORDER BY rank LIMIT 12"""
+
+ROSTER_REVIEW_SQL = """
+WITH roster AS (SELECT DISTINCT model AS family FROM model_runs WHERE run_purpose = 'bakeoff' AND model IS NOT NULL),
+w AS (SELECT model_family AS family,
+        count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2025-10-01 00:00:00+00') AS q1,
+        count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2025-10-01 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-01-01 00:00:00+00') AS q2,
+        count(*) FILTER (WHERE created_at < TIMESTAMPTZ '2025-07-01 00:00:00+00') AS before
+      FROM model_versions GROUP BY model_family)
+SELECT r.family, coalesce(w.before, 0) AS wins_before FROM roster r LEFT JOIN w USING (family)
+WHERE coalesce(w.q1, 0) = 0 AND coalesce(w.q2, 0) = 0"""
+
+REGISTER_CHAMPION_VERSIONS_SQL = f"""
+WITH ch AS ({CHAMPIONS_FROM_LATEST_RUNS_SQL}),
+newest AS (SELECT name, max(version) AS max_v, arg_max(run_id, version) AS newest_run FROM model_versions GROUP BY name)
+SELECT 'ward_' || lower(ch.ward_id) || '_champion' AS name, CAST(coalesce(n.max_v, 0) + 1 AS INTEGER) AS version,
+       'champion' AS alias, ch.model AS model_family, CAST(ch.smape_backtest AS VARCHAR) AS smape_backtest, ch.run_id,
+       TIMESTAMPTZ '2026-01-01 12:00:00+00' AS created_at
+FROM ch LEFT JOIN newest n ON n.name = 'ward_' || lower(ch.ward_id) || '_champion'
+WHERE NOT ch.all_failed AND (n.newest_run IS NULL OR n.newest_run <> ch.run_id)"""
+
+RECORD_NEW_ALERTS_SQL = f"""
+WITH na AS ({NAIVE_ALERTS_NEXT_WEEK_SQL})
+SELECT DISTINCT *, TIMESTAMPTZ '2026-01-01 12:00:00+00' AS created_at FROM na
+WHERE alert_key NOT IN (SELECT alert_key FROM alert_ledger)"""
+
+DISPATCH_DUE_ALERTS_SQL = """
+WITH due AS (SELECT alert_key, arg_min({'p': phone_e164, 'l': preferred_language, 'm': phone_masked,
+                     'w': ward_id, 'd': forecast_date, 'b': daqi_band, 'bl': daqi_label},
+                    (phone_e164 IS NOT NULL, phone_e164, preferred_language IS NOT NULL, preferred_language,
+                     phone_masked IS NOT NULL, phone_masked, ward_id IS NOT NULL, ward_id, forecast_date,
+                     daqi_band, daqi_label IS NOT NULL, daqi_label)) AS r
+  FROM alert_ledger l
+  WHERE NOT EXISTS (SELECT 1 FROM delivery_receipts x WHERE x.alert_key = l.alert_key)
+    AND forecast_date >= DATE '2026-01-01'
+  GROUP BY alert_key)
+SELECT alert_key, r.p AS "to", r.m AS to_masked, r.w AS ward_id, strftime(r.d, '%Y-%m-%d') AS forecast_date,
+       {'band': r.b, 'label': r.bl} AS daqi,
+       CASE WHEN r.l = 'bn' THEN '[BN] ' ELSE '' END || 'Air quality alert for ' || r.w || ': DAQI band '
+         || CAST(r.b AS VARCHAR) || ' (' || r.bl || ') forecast for ' || strftime(r.d, '%Y-%m-%d')
+         || '. Sensitive groups should limit time outdoors.' AS body
+FROM due"""
