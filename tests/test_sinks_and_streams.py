@@ -127,3 +127,28 @@ def test_receipt_minute_counts_survive_restart(spark):
     # A very late callback for the same minute still counts.
     land_receipts("r2", [("a5", "k", None, "DELIVERED", base, 1, None, base)])
     assert run_once() == {("DELIVERED", 3), (None, 1)}
+
+
+def test_csv_landing_resolves_schema_once_and_ingests(spark, tmp_path):
+    from aircast.sources.landing import landed_readings_from_csv, resolve_schema
+
+    run = new_run_dir(spark, "test-csv")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up readings files in the landed CSV layout.
+    (landing / "air_quality_readings_1.csv").write_text(
+        "ward_id,ward_name,reading_date,pm25_ugm3,no2_ugm3,o3_ugm3,station_id\n"
+        "W1,North,2025-03-01,12.5,20,30,S1\n"
+        "W1,North,2025-03-01,99,20,30,S2\n"
+        ",North,2025-03-01,1,1,1,S3\n"
+        "W2,Süd,2025-02-30,5,5,5,S4\n")
+    glob = f"{landing}/air_quality_readings_*.csv"
+    schema = resolve_schema(spark, glob, f"{run}/schema")
+    assert [f.name for f in schema.fields][:3] == ["ward_id", "ward_name", "reading_date"]
+    assert resolve_schema(spark, glob, f"{run}/schema") == schema
+    stream = landed_readings_from_csv(spark, glob, f"{run}/schema")
+    q = ingest.start_readings_ingest(stream, f"{run}/silver", f"{run}/ck")
+    q.awaitTermination()
+    rows = ingest.read_silver_readings(spark, f"{run}/silver").collect()
+    assert [(r.ward_id, str(r.reading_date)) for r in rows] == [("W1", "2025-03-01")]
+    assert rows[0].pm25 in (12.5, 99.0) and rows[0].ingested_at is not None
