@@ -56,9 +56,9 @@ def band_from_scale(df: DataFrame, value_col: str, pollutant: str, scale: DataFr
                            F.col("upper_ugm3").alias("upper"),
                            F.col("label").alias("label")))).alias("_bands")))
     v = F.col(value_col)
-    hits = F.filter(F.col("_bands"),
-                    lambda b: b["upper"].isNull() | (b["upper"] >= v))
-    first = F.element_at(hits, 1)
+    hits = F.filter(F.col("_bands"), lambda b: b["upper"].isNotNull() & (b["upper"] >= v))
+    open_band = F.filter(F.col("_bands"), lambda b: b["upper"].isNull())
+    first = F.coalesce(F.try_element_at(hits, F.lit(1)), F.try_element_at(open_band, F.lit(1)))
     out = (df.withColumn("_pollutant", F.lit(pollutant))
            .join(F.broadcast(bounds), "_pollutant", "left")
            .withColumn(out_band, F.when(v.isNotNull(), first["band"])))

@@ -410,3 +410,31 @@ SELECT alert_key, r.p AS "to", r.m AS to_masked, r.w AS ward_id, strftime(r.d, '
          || CAST(r.b AS VARCHAR) || ' (' || r.bl || ') forecast for ' || strftime(r.d, '%Y-%m-%d')
          || '. Sensitive groups should limit time outdoors.' AS body
 FROM due"""
+
+MULTI_POLLUTANT_NAIVE_INDEX_SQL = SERIES_CTE + """,
+long AS (SELECT ward_id, ds, 'pm25' AS pollutant, y AS v FROM ts WHERE y IS NOT NULL
+         UNION ALL SELECT ward_id, ds, 'no2', no2 FROM ts WHERE no2 IS NOT NULL
+         UNION ALL SELECT ward_id, ds, 'o3', o3 FROM ts WHERE o3 IS NOT NULL),
+last7 AS (SELECT ward_id, pollutant, ds, v, count(*) OVER (PARTITION BY ward_id, pollutant) - rn + 1 AS pos
+  FROM (SELECT *, row_number() OVER (PARTITION BY ward_id, pollutant ORDER BY ds DESC) AS rn FROM long) WHERE rn <= 7),
+k AS (SELECT ward_id, pollutant, count(*) AS k, max(ds) AS last_ds FROM last7 GROUP BY ward_id, pollutant),
+fc AS (SELECT k.ward_id, k.pollutant, CAST(k.last_ds + CAST(s.step AS INTEGER) AS DATE) AS ds, l.v AS yhat
+  FROM k CROSS JOIN range(1, 8) AS s(step)
+  JOIN last7 l ON l.ward_id = k.ward_id AND l.pollutant = k.pollutant AND l.pos = ((s.step - 1) % k.k) + 1),
+banded AS (SELECT fc.*, coalesce(
+    (SELECT min(b.band) FROM band_scale b WHERE b.pollutant = fc.pollutant AND b.upper_ugm3 >= fc.yhat),
+    (SELECT min(b.band) FROM band_scale b WHERE b.pollutant = fc.pollutant AND b.upper_ugm3 IS NULL)) AS band
+  FROM fc),
+wide AS (SELECT ward_id, ds,
+    max(yhat) FILTER (WHERE pollutant = 'pm25') AS pm25, max(band) FILTER (WHERE pollutant = 'pm25') AS pm25_band,
+    max(yhat) FILTER (WHERE pollutant = 'no2') AS no2, max(band) FILTER (WHERE pollutant = 'no2') AS no2_band,
+    max(yhat) FILTER (WHERE pollutant = 'o3') AS o3, max(band) FILTER (WHERE pollutant = 'o3') AS o3_band
+  FROM banded GROUP BY ward_id, ds)
+SELECT w.*, greatest(pm25_band, no2_band, o3_band) AS overall_band,
+       (SELECT min(label) FROM band_scale b WHERE b.pollutant = 'pm25'
+          AND b.band = greatest(w.pm25_band, w.no2_band, w.o3_band)) AS overall_label
+FROM wide w"""
+
+RECEIPT_STATUS_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', delivery_ts) AS minute, delivery_status, count(*) AS n
+FROM delivery_receipts WHERE delivery_ts IS NOT NULL GROUP BY 1, 2"""

@@ -75,7 +75,11 @@ def insert_new(df: DataFrame, target: str, key: str = "alert_key",
     spark = df.sparkSession
     ensure_table(spark, target, df.schema)
     known = existing if existing is not None else read_path(spark, target, df.schema)
-    new = one_per_key(df, key).select(*df.columns).join(known.select(key), key, "left_anti")
+    batch = one_per_key(df, key).select(*df.columns)
+    # Probe the recorded keys with this batch's keys (small, broadcast when measured small)
+    # instead of shuffling every recorded key: only keys of this batch are looked up.
+    seen = known.select(key).join(batch.select(key), key, "left_semi").distinct()
+    new = batch.join(seen, key, "left_anti")
     staged = stage(new.select(*df.columns), "insert-staging")
     staged.write.mode("append").parquet(target)
     return staged
