@@ -110,3 +110,24 @@ def alert_reach(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
     return ledger.groupBy("ward_id", F.trunc("forecast_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_alerts"),
         F.approx_count_distinct("resident_id", rsd).alias("residents"))
+
+
+def alert_funnel(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per forecast day: distinct alerts recorded, audited, delivered, only failed, only
+    pending or otherwise unresolved, and never audited."""
+    per_key = receipts.groupBy("alert_key").agg(
+        F.max(F.col("delivery_status") == "DELIVERED").alias("_delivered"),
+        F.max(F.col("delivery_status") == "FAILED").alias("_failed"),
+        F.lit(True).alias("_audited"))
+    keys = ledger.select("alert_key", "forecast_date").distinct()
+    j = keys.join(per_key, "alert_key", "left")
+    audited = F.coalesce(F.col("_audited"), F.lit(False))
+    delivered = F.coalesce(F.col("_delivered"), F.lit(False))
+    failed = F.coalesce(F.col("_failed"), F.lit(False))
+    return j.groupBy("forecast_date").agg(
+        F.count_distinct("alert_key").alias("n_alerts"),
+        F.count_if(audited).alias("n_audited"),
+        F.count_if(delivered).alias("n_delivered"),
+        F.count_if(audited & ~delivered & failed).alias("n_failed_only"),
+        F.count_if(audited & ~delivered & ~failed).alias("n_unresolved"),
+        F.count_if(~audited).alias("n_never_audited"))

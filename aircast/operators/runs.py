@@ -131,3 +131,22 @@ def backtest_run_records(scores: DataFrame, as_of, owner: str, branch: str, comm
         F.substring("error", 1, 500).alias("error"), F.col("horizon").cast("int").alias("horizon_days"),
         F.lit(backtest_days).cast("int").alias("backtest_days"), F.col("n_train").cast("int").alias("n_train"),
         F.col("smape_backtest").alias("smape"), F.col("mae_backtest").alias("mae")).select(*RUN_COLUMNS)
+
+
+def family_accuracy_by_bakeoff(runs: DataFrame) -> DataFrame:
+    """Per scheduled bake-off day and family: wards fitted, failed fits, mean finite
+    sMAPE and wards won (lowest sMAPE in that bake-off, ties by family)."""
+    cand = (runs.filter(F.col("run_purpose") == "bakeoff")
+            .withColumn("bakeoff_date", F.to_date("start_time")))
+    latest = Window.partitionBy("ward_id", "bakeoff_date", "model").orderBy(
+        F.col("start_time").desc(), F.col("run_id").asc())
+    kept = (cand.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
+            .withColumn("smape", finite_or_inf(F.col("smape"))))
+    best = Window.partitionBy("ward_id", "bakeoff_date").orderBy("smape", "model")
+    ranked = kept.withColumn("_won", F.row_number().over(best) == 1)
+    finite = F.col("smape") < float("inf")
+    return ranked.groupBy("bakeoff_date", "model").agg(
+        F.count(F.lit(1)).alias("n_wards"),
+        F.count_if(~finite).alias("n_failed"),
+        F.avg(F.when(finite, F.col("smape"))).alias("mean_smape"),
+        F.count_if(F.col("_won") & finite).alias("wins"))

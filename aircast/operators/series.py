@@ -125,3 +125,20 @@ def worst_series(ts: DataFrame, as_of, days: int = 30, k: int = 10) -> DataFrame
     rank = F.row_number().over(Window.orderBy(F.col("_mean").desc(), F.col("ward_id").asc()))
     return top.select(rank.cast("int").alias("rank"), "ward_id",
                       F.round("_mean", 1).alias("mean_pm25"), "n_days")
+
+
+def exceedance_streaks(ts: DataFrame, min_band: int = 4, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Maximal runs of consecutive calendar days at ``min_band`` or worse per series.
+
+    Gaps and islands: over the flagged days of a series, ``ds - row_number`` is constant
+    exactly within a run of consecutive days, so it labels the run. A missing or
+    cleaner day ends a streak."""
+    flagged = (observed(ts).withColumn("band", daqi_band(F.col("y")))
+               .filter(F.col("band") >= min_band))
+    run = F.date_sub("ds", F.row_number().over(Window.partitionBy(*keys).orderBy("ds")))
+    return (flagged.withColumn("_run", run)
+            .groupBy(*keys, "_run")
+            .agg(F.min("ds").alias("streak_start"), F.max("ds").alias("streak_end"),
+                 F.count(F.lit(1)).alias("days"), F.max("band").alias("worst_band"),
+                 F.max("y").alias("peak_pm25"))
+            .drop("_run"))

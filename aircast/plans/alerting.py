@@ -134,3 +134,7 @@ def latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_reach_approx(spark: SparkSession, root: str) -> DataFrame:
     return delivery.alert_reach(_ledger(spark, root))
+
+
+def alert_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.alert_funnel(_ledger(spark, root), _receipts(spark, root))

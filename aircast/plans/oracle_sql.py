@@ -438,3 +438,38 @@ FROM wide w"""
 RECEIPT_STATUS_PER_MINUTE_SQL = """
 SELECT date_trunc('minute', delivery_ts) AS minute, delivery_status, count(*) AS n
 FROM delivery_receipts WHERE delivery_ts IS NOT NULL GROUP BY 1, 2"""
+
+WARD_EXCEEDANCE_STREAKS_SQL = SERIES_CTE + f""",
+f AS (SELECT ward_id, ds, y, {BAND_CASE.format(v='y')} AS band FROM ts WHERE y IS NOT NULL),
+g AS (SELECT *, ds - CAST(row_number() OVER (PARTITION BY ward_id ORDER BY ds) AS INTEGER) AS grp
+      FROM f WHERE band >= 4)
+SELECT ward_id, min(ds) AS streak_start, max(ds) AS streak_end, count(*) AS days,
+       max(band) AS worst_band, max(y) AS peak_pm25
+FROM g GROUP BY ward_id, grp"""
+
+FAMILY_ACCURACY_BY_BAKEOFF_SQL = """
+WITH c AS (SELECT *, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS bakeoff_date FROM model_runs
+           WHERE run_purpose = 'bakeoff'),
+k AS (SELECT ward_id, bakeoff_date, model,
+        CASE WHEN smape IS NULL OR isnan(smape) OR isinf(smape) THEN 'inf'::DOUBLE ELSE smape END AS smape
+      FROM (SELECT *, row_number() OVER (PARTITION BY ward_id, bakeoff_date, model
+                                         ORDER BY start_time DESC, run_id) AS rn FROM c) WHERE rn = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY ward_id, bakeoff_date ORDER BY smape, model) = 1 AS won FROM k)
+SELECT bakeoff_date, model, count(*) AS n_wards,
+       count(*) FILTER (WHERE smape = 'inf'::DOUBLE) AS n_failed,
+       avg(smape) FILTER (WHERE smape < 'inf'::DOUBLE) AS mean_smape,
+       count(*) FILTER (WHERE won AND smape < 'inf'::DOUBLE) AS wins
+FROM r GROUP BY bakeoff_date, model"""
+
+ALERT_FUNNEL_SQL = """
+WITH pk AS (SELECT alert_key, bool_or(delivery_status = 'DELIVERED') AS d, bool_or(delivery_status = 'FAILED') AS f
+            FROM delivery_receipts GROUP BY alert_key),
+k AS (SELECT DISTINCT alert_key, forecast_date FROM alert_ledger),
+j AS (SELECT k.*, pk.alert_key IS NOT NULL AS audited, coalesce(pk.d, false) AS d, coalesce(pk.f, false) AS f
+      FROM k LEFT JOIN pk USING (alert_key))
+SELECT forecast_date, count(DISTINCT alert_key) AS n_alerts,
+       count(*) FILTER (WHERE audited) AS n_audited, count(*) FILTER (WHERE d) AS n_delivered,
+       count(*) FILTER (WHERE audited AND NOT d AND f) AS n_failed_only,
+       count(*) FILTER (WHERE audited AND NOT d AND NOT f) AS n_unresolved,
+       count(*) FILTER (WHERE NOT audited) AS n_never_audited
+FROM j GROUP BY forecast_date"""

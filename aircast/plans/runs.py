@@ -40,3 +40,7 @@ def frozen_champions(spark: SparkSession, root: str) -> DataFrame:
 def roster_review(spark: SparkSession, root: str) -> DataFrame:
     return runs.roster_review(table(spark, root, "model_runs"),
                               table(spark, root, "model_versions"), as_of(spark))
+
+
+def family_accuracy_by_bakeoff(spark: SparkSession, root: str) -> DataFrame:
+    return runs.family_accuracy_by_bakeoff(table(spark, root, "model_runs"))

@@ -110,3 +110,8 @@ def multi_pollutant_naive_index(spark: SparkSession, root: str) -> DataFrame:
     out = per.withColumn("overall_band", overall).join(F.broadcast(labels), "overall_band", "left")
     return out.select("ward_id", "ds", "pm25", "pm25_band", "no2", "no2_band", "o3", "o3_band",
                       "overall_band", "overall_label")
+
+
+def ward_exceedance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive observed days at Moderate or worse per ward."""
+    return series.exceedance_streaks(ward_series(spark, root), 4)

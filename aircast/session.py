@@ -12,9 +12,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall time, adaptive execution with skew-join
-# splitting and partition coalescing, and Arrow batches for the grouped maps.
+# Settings every job relies on: no web UI, UTC wall time, adaptive execution with
+# skew-join splitting and partition coalescing, Arrow batches for the grouped maps and
+# the RocksDB state store for the streaming dedupe.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
