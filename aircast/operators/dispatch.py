@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from aircast.operators.alerts import assign_batches, payload_json
+from aircast.session import ship_package
 from aircast.sources.sinks import insert_new
 
 SEND_LOG_SCHEMA = "alert_key string, batch_id bigint, to_masked string, sent_at timestamp"
@@ -77,6 +78,7 @@ def dispatch(payloads: DataFrame, sender: Callable[[list[dict]], None] | None,
         return payloads
     if sender is None or send_log is None:
         raise ValueError("a live send needs a sender and a send log")
+    ship_package(payloads.sparkSession)
     docs = payload_json(payloads)
     batches = assign_batches(docs.select("alert_key"), batch_size).join(docs, "alert_key")
     sent = batches.groupBy("batch_id").applyInPandas(_post_batches(sender), SEND_LOG_SCHEMA)

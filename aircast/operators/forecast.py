@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircast.functions.daqi import daqi_struct
-from aircast.session import new_run_dir
+from aircast.session import ship_package
+from aircast.sources.sinks import stage
 from aircast.operators.series import KEYS, last_n, observed
 
 FIT_SCHEMA = ("ward_id string, model string, origin date, n_train int, horizon int, "
@@ -104,13 +105,9 @@ def finite_or_inf(c):
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared folder and read it back.
-
-    Used where an expensive result (a grouped fit) feeds several consumers: the
-    lineage is cut, so neither a second consumer nor a lost executor refits."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write an expensive result (a grouped fit) once to the shared folder and read it
+    back, so neither a second consumer nor a lost executor refits."""
+    return stage(df, name)
 
 
 # ---------------------------------------------------------------- grouped fits
@@ -165,6 +162,7 @@ def fit_families(rows: DataFrame, horizon: int | None, partitions: int | None =
     CPU-heavy groups into one task; the grouped map then reuses that partitioning.
     """
     spark = rows.sparkSession
+    ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ["ward_id", "model", "ds", "y"] + (["is_train"] if horizon is None else [])
     return (rows.select(*cols).repartition(n, "ward_id", "model")
@@ -232,4 +230,5 @@ def forecast_states(states: DataFrame, horizon: int) -> DataFrame:
                                 f"{type(exc).__name__}: {exc}"[:MAX_ERROR_CHARS]))
             yield pd.DataFrame(out, columns=["ward_id", "model", "origin", "yhat", "error"])
 
+    ship_package(states.sparkSession)
     return states.select("ward_id", "model", "origin", "state").mapInPandas(run, schema)

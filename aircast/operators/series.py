@@ -24,6 +24,12 @@ def to_series(silver: DataFrame, date: str = "reading_date", target: str = "pm25
                          F.col(target).alias("y"), "no2", "o3")
 
 
+def ordered_series(df: DataFrame, keys: Sequence[str] = KEYS, date: str = "ds") -> DataFrame:
+    """Rows sorted by series and day inside each partition, for compact, prunable files.
+    Readers never rely on stored order; fits sort inside each group."""
+    return df.sortWithinPartitions(*keys, date)
+
+
 def observed(ts: DataFrame, value: str = "y") -> DataFrame:
     """Rows with a usable value."""
     return ts.filter(F.col(value).isNotNull())
@@ -97,13 +103,17 @@ def distribution(ts: DataFrame) -> DataFrame:
             .orderBy(F.col("mean_pm25").desc_nulls_last(), F.col("ward_name").asc_nulls_first()))
 
 
-def profile_series(ts: DataFrame, grain: str = "month", keys: Sequence[str] = KEYS) -> DataFrame:
-    """Per series and period: rows, NULL values, mean, deviation, minimum and maximum."""
-    period = F.trunc("ds", grain).alias(grain)
+def profile_series(ts: DataFrame, grain: str = "month", keys: Sequence[str] = KEYS,
+                   date: str = "ds", value: str = "y") -> DataFrame:
+    """Per slice and period: rows, NULL values, mean, deviation, minimum and maximum.
+
+    ``keys`` are the slices (ward for readings; ward and model for forecasts)."""
+    period = F.trunc(date, grain).alias(grain)
+    v = F.col(value)
     return ts.groupBy(*keys, period).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("y").isNull()).alias("n_null"),
-        F.avg("y").alias("mean_y"), F.stddev_samp("y").alias("sd_y"),
-        F.min("y").alias("min_y"), F.max("y").alias("max_y"))
+        F.count(F.lit(1)).alias("n"), F.count_if(v.isNull()).alias("n_null"),
+        F.avg(v).alias("mean_y"), F.stddev_samp(v).alias("sd_y"),
+        F.min(v).alias("min_y"), F.max(v).alias("max_y"))
 
 
 def band_days(ts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -246,7 +246,8 @@ def score_and_alert_into(spark: SparkSession, ts: DataFrame, champions: DataFram
                          active: DataFrame, receipts: DataFrame, t: Tables, run_at,
                          sender=None, dry_run: bool = True) -> DataFrame:
     """Champion forecasts, bands, breaches matched to subscribers, ledger insert, send."""
-    fc = sinks.write_snapshot(champion_forecast_from(ts, champions), t.ward_forecast)
+    fc = sinks.write_snapshot(series.ordered_series(champion_forecast_from(ts, champions)),
+                              t.ward_forecast)
     matched = alerts.match_alerts(forecast.breaches(fc), active)
     new = record_alerts(matched, t.alert_ledger, run_at)
     ledger = spark.read.schema(SCHEMAS["alert_ledger"]).parquet(t.alert_ledger)
@@ -286,7 +287,7 @@ def daily_run(spark: SparkSession, root: str, sender=None, dry_run: bool = True,
                                 t.subscriptions_log)):
         starter(stream_table(spark, root, name), log, f"{t.base}/_checkpoints/{name}").awaitTermination()
     silver = stream_ingest.read_silver_readings(spark, t.silver_readings)
-    sinks.write_snapshot(series.to_series(silver), t.gold_ward_daily_ts)
+    sinks.write_snapshot(series.ordered_series(series.to_series(silver)), t.gold_ward_daily_ts)
     active = join_active(stream_ingest.read_current_subscriptions(spark, t.subscriptions_log),
                          stream_ingest.read_current_residents(spark, t.residents_log))
     sinks.write_snapshot(active, t.gold_active_subscriptions)

@@ -152,3 +152,26 @@ def test_csv_landing_resolves_schema_once_and_ingests(spark, tmp_path):
     rows = ingest.read_silver_readings(spark, f"{run}/silver").collect()
     assert [(r.ward_id, str(r.reading_date)) for r in rows] == [("W1", "2025-03-01")]
     assert rows[0].pm25 in (12.5, 99.0) and rows[0].ingested_at is not None
+
+
+def test_bronze_append_is_exactly_once(spark):
+    from aircast.streaming.tables import append_stream, read_stream_folder
+
+    run = new_run_dir(spark, "test-bronze")
+    landing = f"{run}/landing"
+    land(spark, landing, "f1", [reading("W1", "2025-02-27", "10.0", "f1.csv", 2, T0)])
+
+    def once():
+        q = append_stream(stream_folder(spark, landing, "ward_readings"), f"{run}/bronze", f"{run}/ck")
+        q.awaitTermination()
+        return spark.read.parquet(f"{run}/bronze").count()
+
+    assert once() == 1
+    assert once() == 1
+    land(spark, landing, "f2", [reading("W2", "2025-02-27", "11.0", "f2.csv", 2, T0)])
+    assert once() == 2
+    # The silver step can stream from the bronze folder.
+    q = ingest.start_readings_ingest(read_stream_folder(spark, f"{run}/bronze", SCHEMAS["ward_readings"]),
+                                     f"{run}/silver", f"{run}/ck-silver")
+    q.awaitTermination()
+    assert ingest.read_silver_readings(spark, f"{run}/silver").count() == 2
