@@ -62,14 +62,18 @@ def since(df: DataFrame, column: str, as_of, minutes: int) -> DataFrame:
 
 
 def pending_alerts(ledger: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Ledger rows whose key has no receipt of any status."""
-    return ledger.join(receipts.select("alert_key"), "alert_key", "left_anti").select(*ledger.columns)
+    """Ledger rows whose key has no receipt of any status.
+
+    Receipt keys are made distinct first (combined map-side), so an alert with a flood of
+    repeated callbacks adds one key to the join, not all of its rows."""
+    keys = receipts.select("alert_key").distinct()
+    return ledger.join(keys, "alert_key", "left_anti").select(*ledger.columns)
 
 
 def orphan_receipts(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Receipts whose key is not in the ledger."""
-    return (receipts.join(ledger.select("alert_key"), "alert_key", "left_anti")
-            .select(*receipts.columns))
+    keys = ledger.select("alert_key").distinct()
+    return receipts.join(keys, "alert_key", "left_anti").select(*receipts.columns)
 
 
 def retry_candidates(ledger: DataFrame, receipts: DataFrame, as_of, max_retries: int = 3,
@@ -162,7 +166,7 @@ def due_alerts(ledger: DataFrame, receipts: DataFrame, send_log: DataFrame | Non
     fresh = pending_alerts(ledger, receipts).filter(
         F.col("forecast_date") >= F.to_date(F.to_timestamp(F.lit(as_of))))
     if send_log is not None:
-        fresh = fresh.join(send_log.select("alert_key"), "alert_key", "left_anti")
+        fresh = fresh.join(send_log.select("alert_key").distinct(), "alert_key", "left_anti")
     pick = F.min(F.struct("phone_e164", "preferred_language", "phone_masked", "ward_id",
                           "forecast_date", "daqi_band", "daqi_label")).alias("_r")
     return fresh.groupBy("alert_key").agg(pick).select("alert_key", "_r.*")
