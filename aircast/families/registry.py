@@ -8,17 +8,23 @@ from typing import Callable
 import numpy as np
 
 from aircast.families import additive, arima, ets, mlp, naive
+from aircast.families.clean import hampel
 
 
 @dataclass(frozen=True)
 class Family:
     """A forecast family: ``fit(y, horizon, ds) -> (yhat, state)``, ``predict(state, h)``,
-    and the fewest observations it accepts."""
+    the fewest observations it accepts, and whether spikes are cleaned before fitting."""
 
     name: str
-    fit: Callable
+    raw_fit: Callable
     predict: Callable
     min_obs: int
+    clean: bool = True
+
+    def fit(self, y, horizon, ds=None):
+        y = np.asarray(y, dtype=float)
+        return self.raw_fit(hampel(y) if self.clean else y, horizon, ds)
 
 
 FAMILIES: dict[str, Family] = {}
@@ -36,7 +42,7 @@ def get_family(name: str) -> Family:
         raise ValueError(f"unknown forecast family: {name!r}") from None
 
 
-register_family(Family("SeasonalNaive", naive.fit, naive.predict, 7))
+register_family(Family("SeasonalNaive", naive.fit, naive.predict, 7, clean=False))
 register_family(Family("Prophet", additive.fit, additive.predict, 14))
 register_family(Family("AutoARIMA", arima.fit, arima.predict, 30))
 register_family(Family("AutoETS", ets.fit, ets.predict, 14))
