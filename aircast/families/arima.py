@@ -56,6 +56,18 @@ def _lagmat(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
     return np.column_stack([x[start - k:n - k] for k in lags]) if lags else np.empty((n - start, 0))
 
 
+def _outside_unit_circle(lags: list[int], coefs: np.ndarray, sign: float) -> bool:
+    """True when 1 + sign * sum(c_k z^k) has every root outside the unit circle."""
+    if not lags:
+        return True
+    poly = np.zeros(max(lags) + 1)
+    poly[0] = 1.0
+    for k, c in zip(lags, coefs):
+        poly[k] += sign * c
+    roots = np.roots(poly[::-1])
+    return bool(np.all(np.abs(roots) > 1.001))
+
+
 def _fit_order(w: np.ndarray, ar: list[int], ma: list[int], mean: bool, m: int):
     n = len(w)
     long_p = min(max(2 * m, 10), n // 4)
@@ -79,6 +91,11 @@ def _fit_order(w: np.ndarray, ar: list[int], ma: list[int], mean: bool, m: int):
         resid = target - X @ coef
     else:
         coef, resid = np.array([]), target
+    off = 1 if mean else 0
+    phi, theta = coef[off:off + len(ar)], coef[off + len(ar):]
+    # Keep only stationary and invertible estimates; others extrapolate explosively.
+    if not (_outside_unit_circle(ar, phi, -1.0) and _outside_unit_circle(ma, theta, 1.0)):
+        return None
     k = X.shape[1] + 1
     nn = len(resid)
     sigma2 = max(resid @ resid / nn, 1e-12)
