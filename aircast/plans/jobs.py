@@ -97,8 +97,14 @@ def bakeoff(ts: DataFrame, families: Sequence[str] = BAKEOFF_FAMILIES, token: st
     return out.withColumn("run_id", run_id)
 
 
+def staged_series(spark: SparkSession, root: str) -> DataFrame:
+    """The gold series written once to the shared folder: every later pass of a job
+    (cutoff, training rows, holdout rows, fits) reads it instead of re-deduplicating."""
+    return sinks.stage(series.ordered_series(ward_series(spark, root)), "series")
+
+
 def model_bakeoff(spark: SparkSession, root: str) -> DataFrame:
-    b = bakeoff(ward_series(spark, root), run_at=as_of(spark))
+    b = bakeoff(staged_series(spark, root), run_at=as_of(spark))
     return b.select("ward_id", "model", "smape_backtest", "mae_backtest", "run_id", "horizon",
                     "n_train", "n_test", "error")
 
@@ -122,7 +128,7 @@ def champion_forecast_from(ts: DataFrame, champions: DataFrame, horizon: int = 7
 
 def champion_forecast(spark: SparkSession, root: str) -> DataFrame:
     champs = runs.champions_from_runs(table(spark, root, "model_runs"))
-    return champion_forecast_from(ward_series(spark, root), champs)
+    return champion_forecast_from(staged_series(spark, root), champs)
 
 
 def forecast_from_state(spark: SparkSession, root: str, horizon: int = 10) -> DataFrame:
@@ -132,7 +138,7 @@ def forecast_from_state(spark: SparkSession, root: str, horizon: int = 10) -> Da
     once, stored, and then extended to ``horizon`` days without refitting: a stored
     season is tiled, a frozen forecast cut or padded, a fitted model extended."""
     versions = runs.current_champions(table(spark, root, "model_versions"), as_of(spark))
-    ts = ward_series(spark, root)
+    ts = staged_series(spark, root)
     wards = ts.select("ward_id").distinct().withColumn(
         "name", runs.champion_name(F.col("ward_id")))
     champs = (wards.join(versions.select("name", F.col("model_family").alias("model")), "name")
@@ -149,7 +155,7 @@ def forecast_from_state(spark: SparkSession, root: str, horizon: int = 10) -> Da
 def log_backtest_runs(spark: SparkSession, root: str) -> DataFrame:
     """Record one run per ward for the seasonal-naive backtest and append it to the runs table."""
     t = Tables(new_run_dir(spark, "backtest-runs"))
-    scores = forecast.naive_backtest(series.holdout_split(ward_series(spark, root), 28))
+    scores = forecast.naive_backtest(series.holdout_split(staged_series(spark, root), 28))
     records = runs.backtest_run_records(scores, as_of(spark), RUN_TAGS["owner"], RUN_TAGS["branch"],
                                         RUN_TAGS["commit"], uuid.uuid4().hex)
     _seed(spark, root, "model_runs", t.model_runs)
@@ -202,7 +208,7 @@ def train_and_compare_into(spark: SparkSession, ts: DataFrame, t: Tables, root:
 
 def train_and_compare(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(new_run_dir(spark, "train"))
-    return train_and_compare_into(spark, ward_series(spark, root), t, root, as_of(spark))
+    return train_and_compare_into(spark, staged_series(spark, root), t, root, as_of(spark))
 
 
 # ------------------------------------------------------------------ alerting
@@ -260,7 +266,7 @@ def score_and_alert(spark: SparkSession, root: str, sender=None, dry_run: bool =
     t = Tables(new_run_dir(spark, "score"))
     _seed(spark, root, "alert_ledger", t.alert_ledger)
     champs = runs.champions_from_runs(table(spark, root, "model_runs"))
-    return score_and_alert_into(spark, ward_series(spark, root), champs,
+    return score_and_alert_into(spark, staged_series(spark, root), champs,
                                 active_subscriptions(spark, root),
                                 table(spark, root, "delivery_receipts"), t, as_of(spark),
                                 sender, dry_run)
