@@ -175,3 +175,29 @@ def test_bronze_append_is_exactly_once(spark):
                                      f"{run}/silver", f"{run}/ck-silver")
     q.awaitTermination()
     assert ingest.read_silver_readings(spark, f"{run}/silver").count() == 2
+
+
+def test_subscription_stream_counts_unknown_statuses(spark, odd):
+    from aircast.sources.tables import stream_table
+
+    from compare import duck
+
+    run = new_run_dir(spark, "test-sub-quality")
+    q = ingest.start_subscriptions_ingest(stream_table(spark, odd, "subscription_feed"), f"{run}/log",
+                                          f"{run}/ck", quality_path=f"{run}/quality")
+    q.awaitTermination()
+    got = spark.read.parquet(f"{run}/quality").agg(F.sum("known_status")).first()[0]
+    expected = duck(odd).execute(
+        "SELECT count(*) FROM subscription_feed WHERE resident_id IS NOT NULL AND ward_id IS NOT NULL "
+        "AND (opt_in_status IS NULL OR opt_in_status NOT IN ('ACTIVE', 'PAUSED', 'REVOKED'))").fetchone()[0]
+    assert got == expected > 0
+
+
+def test_readings_stream_counts_implausible_values(spark, odd):
+    from aircast.plans.ingest import run_readings_ingest
+
+    run = new_run_dir(spark, "test-read-quality")
+    silver = run_readings_ingest(spark, odd, f"{run}/silver", f"{run}/ck", quality_path=f"{run}/quality")
+    counts = spark.read.parquet(f"{run}/quality").agg(F.sum("plausible_pm25"), F.sum("rows")).first()
+    assert counts[1] == silver.count()
+    assert counts[0] == silver.filter("NOT coalesce(pm25 BETWEEN 0 AND 500, false)").count() > 0
