@@ -200,7 +200,9 @@ def train_and_compare_into(spark: SparkSession, ts: DataFrame, t: Tables, root:
         bk.select("ward_id", "model", "run_id"), ["ward_id", "model"]).select(*SCHEMAS["model_runs"].fieldNames())
     _seed(spark, root, "model_runs", t.model_runs)
     sinks.insert_new(records, t.model_runs, "run_id")
-    versions = table(spark, root, "model_versions")
+    _seed(spark, root, "model_versions", t.model_versions)
+    # The versions table is read and rewritten, so take a staged copy first.
+    versions = sinks.stage(spark.read.parquet(t.model_versions), "versions-before")
     new = sinks.stage(runs.register_champions(champs, versions, run_at), "new-versions")
     sinks.write_snapshot(runs.apply_registrations(versions, new), t.model_versions)
     return champs
@@ -273,9 +275,11 @@ def score_and_alert(spark: SparkSession, root: str, sender=None, dry_run: bool =
 
 
 def daily_run(spark: SparkSession, root: str, sender=None, dry_run: bool = True,
-              families: Sequence[str] = BAKEOFF_FAMILIES) -> DataFrame:
+              families: Sequence[str] = BAKEOFF_FAMILIES, tables_dir: str | None = None) -> DataFrame:
     """Ingest, then train and compare, then score, alert and send; stages meet only in tables.
 
+    ``tables_dir`` holds the job's tables and checkpoints (a fresh folder under the shared
+    folder by default; pass a fixed one so each day's run resumes the streams).
     Returns the alerts recorded by this run."""
     from aircast.operators.alerts import active_subscriptions as join_active
     from aircast.plans.ingest import run_readings_ingest
@@ -284,7 +288,7 @@ def daily_run(spark: SparkSession, root: str, sender=None, dry_run: bool = True,
 
     prepare(spark)
     run_at = as_of(spark)
-    t = Tables(new_run_dir(spark, "daily"))
+    t = Tables(tables_dir or new_run_dir(spark, "daily"))
     # 1. Ingest: three incremental streams into silver tables; gold tables from them.
     run_readings_ingest(spark, root, t.silver_readings, f"{t.base}/_checkpoints/readings",
                         quality_path=t.readings_quality)

@@ -473,3 +473,7 @@ SELECT forecast_date, count(DISTINCT alert_key) AS n_alerts,
        count(*) FILTER (WHERE audited AND NOT d AND NOT f) AS n_unresolved,
        count(*) FILTER (WHERE NOT audited) AS n_never_audited
 FROM j GROUP BY forecast_date"""
+
+APPEND_DELIVERY_RECEIPTS_SQL = """
+SELECT audit_id, alert_key, message_id, delivery_status, delivery_ts, latency_ms, failure_reason, sent_at
+FROM delivery_receipts"""

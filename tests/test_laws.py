@@ -127,3 +127,45 @@ def test_scoring_twice_records_nothing_new(spark, sf001):
     first = jobs.score_and_alert_into(spark, *args, t, "2026-01-01 12:00:00").count()
     again = jobs.score_and_alert_into(spark, *args, t, "2026-01-01 12:00:00").count()
     assert first > 0 and again == 0
+
+
+def test_backtest_run_records_carry_the_scores(spark, sf001):
+    recs = {r.ward_id: r for r in jobs.log_backtest_runs(spark, sf001).collect()}
+    scores = {r.ward_id: r for r in series_reports.holdout_naive_scores(spark, sf001).collect()}
+    assert set(recs) == set(scores)
+    for w, r in recs.items():
+        s = scores[w]
+        assert r.run_name == f"{w}__SeasonalNaive" and r.run_purpose == "bakeoff"
+        assert (r.horizon_days, r.n_train, r.backtest_days) == (s.horizon, s.n_train, 28)
+        assert r.smape == s.smape_backtest and r.error == s.error
+        assert len(r.run_id) == 32
+    assert len({r.run_id for r in recs.values()}) == len(recs)
+
+
+def test_model_families_hold_out_accuracy(spark, sf001):
+    """Held-out accuracy: each fitted family's median sMAPE stays within 1.5x seasonal naive's."""
+    bk = jobs.model_bakeoff(spark, sf001).filter(F.col("error").isNull())
+    med = {r.model: r.m for r in bk.groupBy("model").agg(
+        F.percentile_approx("smape_backtest", 0.5).alias("m")).collect()}
+    assert set(med) == set(BAKEOFF_FAMILIES)
+    for family, value in med.items():
+        assert value <= 1.5 * med["SeasonalNaive"], (family, value, med["SeasonalNaive"])
+
+
+def test_daily_run_passes_data_through_tables(spark, sf001):
+    from compare import assert_same
+    from aircast.plans import oracle_sql as q
+
+    base = new_run_dir(spark, "law-daily")
+    t = jobs.Tables(base)
+    new = jobs.daily_run(spark, sf001, families=("SeasonalNaive", "AutoETS"), tables_dir=base)
+    n_new = new.count()
+    assert n_new > 0 and new.select("alert_key").distinct().count() == n_new
+    assert new.join(table(spark, sf001, "alert_ledger"), "alert_key", "left_semi").count() == 0
+    assert_same(spark.read.parquet(t.gold_ward_daily_ts), duck(sf001), q.WARD_DAILY_SERIES_SQL)
+    champs = spark.read.parquet(t.ward_champion)
+    assert champs.count() == champs.select("ward_id").distinct().count()
+    assert spark.read.parquet(t.alert_ledger).count() == table(spark, sf001, "alert_ledger").count() + n_new
+    # The same day again: the streams find nothing new and no alert is recorded twice.
+    again = jobs.daily_run(spark, sf001, families=("SeasonalNaive", "AutoETS"), tables_dir=base)
+    assert again.count() == 0
