@@ -39,16 +39,28 @@ def fit(y: np.ndarray, horizon: int, ds=None, seed: int = SEED):
     if len(X) == 0:
         raise ValueError(f"series too short for {LAG} lags and {horizon} steps: {len(y)}")
     rng = np.random.default_rng(seed)
-    params = [_glorot(rng, LAG, H1), np.zeros(H1), _glorot(rng, H1, H2), np.zeros(H2),
-              _glorot(rng, H2, horizon), np.zeros(horizon)]
-    m1 = [np.zeros_like(p) for p in params]
-    m2 = [np.zeros_like(p) for p in params]
+    shapes = [(LAG, H1), (H1,), (H1, H2), (H2,), (H2, horizon), (horizon,)]
+    sizes = [int(np.prod(sh)) for sh in shapes]
+    flat = np.zeros(sum(sizes))
+    params, grads, off = [], [], 0
+    grad_flat = np.zeros_like(flat)
+    for sh, n in zip(shapes, sizes):
+        params.append(flat[off:off + n].reshape(sh))
+        grads.append(grad_flat[off:off + n].reshape(sh))
+        off += n
+    # Glorot-uniform weights, zero biases (views into one flat buffer for one Adam update).
+    params[0][...] = _glorot(rng, LAG, H1)
+    params[2][...] = _glorot(rng, H1, H2)
+    params[4][...] = _glorot(rng, H2, horizon)
+    m1 = np.zeros_like(flat)
+    m2 = np.zeros_like(flat)
     b1, b2, eps, step = 0.9, 0.999, 1e-7, 0
+    W1, c1, W2, c2, W3, c3 = params
+    gW1, gc1, gW2, gc2, gW3, gc3 = grads
     for _ in range(EPOCHS):
         order = rng.permutation(len(X))
         for s in range(0, len(X), BATCH):
             xb, yb = X[order[s:s + BATCH]], Y[order[s:s + BATCH]]
-            W1, c1, W2, c2, W3, c3 = params
             z1 = xb @ W1 + c1
             a1 = np.maximum(z1, 0.0)
             keep = (rng.random(a1.shape) >= DROPOUT) / (1.0 - DROPOUT)
@@ -57,19 +69,20 @@ def fit(y: np.ndarray, horizon: int, ds=None, seed: int = SEED):
             a2 = np.maximum(z2, 0.0)
             out = a2 @ W3 + c3
             g_out = np.sign(out - yb) / out.size
-            gW3, gc3 = a2.T @ g_out, g_out.sum(0)
+            np.matmul(a2.T, g_out, out=gW3)
+            gc3[...] = g_out.sum(0)
             g_a2 = (g_out @ W3.T) * (z2 > 0)
-            gW2, gc2 = d1.T @ g_a2, g_a2.sum(0)
+            np.matmul(d1.T, g_a2, out=gW2)
+            gc2[...] = g_a2.sum(0)
             g_a1 = (g_a2 @ W2.T) * keep * (z1 > 0)
-            gW1, gc1 = xb.T @ g_a1, g_a1.sum(0)
-            grads = [gW1, gc1, gW2, gc2, gW3, gc3]
+            np.matmul(xb.T, g_a1, out=gW1)
+            gc1[...] = g_a1.sum(0)
             step += 1
-            for i, g in enumerate(grads):
-                m1[i] = b1 * m1[i] + (1 - b1) * g
-                m2[i] = b2 * m2[i] + (1 - b2) * g * g
-                mh = m1[i] / (1 - b1 ** step)
-                vh = m2[i] / (1 - b2 ** step)
-                params[i] = params[i] - LR * mh / (np.sqrt(vh) + eps)
+            m1 *= b1
+            m1 += (1 - b1) * grad_flat
+            m2 *= b2
+            m2 += (1 - b2) * grad_flat * grad_flat
+            flat -= LR * (m1 / (1 - b1 ** step)) / (np.sqrt(m2 / (1 - b2 ** step)) + eps)
     W1, c1, W2, c2, W3, c3 = params
     last = y[-LAG:]
     yhat = np.maximum(last @ W1 + c1, 0) @ W2 + c2

@@ -120,8 +120,10 @@ def _fit_group(horizon: int | None):
     on every row and forecast ``horizon`` days.
     """
     from aircast.families import get_family
+    from aircast.families.threads import single_thread_blas
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        single_thread_blas()
         pdf = pdf.sort_values("ds", kind="mergesort")
         ward, model = pdf["ward_id"].iloc[0], pdf["model"].iloc[0]
         if horizon is None:
@@ -219,6 +221,9 @@ def forecast_states(states: DataFrame, horizon: int) -> DataFrame:
     schema = "ward_id string, model string, origin date, yhat array<double>, error string"
 
     def run(batches):
+        from aircast.families.threads import single_thread_blas
+
+        single_thread_blas()
         for pdf in batches:
             out = []
             for ward, model, origin, state in pdf[["ward_id", "model", "origin", "state"]].itertuples(index=False):

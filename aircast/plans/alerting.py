@@ -11,6 +11,7 @@ from aircast.plans.common import (
     as_of,
     current_residents,
     current_subscriptions,
+    refresh,
     table,
 )
 
@@ -26,7 +27,8 @@ def ingest_subscriptions_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return _active(spark, root)
+    """Refresh the gold active-subscriptions table (overwritten each run)."""
+    return refresh(_active(spark, root), "gold-active", "gold_active_subscriptions")
 
 
 def subscription_health(spark: SparkSession, root: str) -> DataFrame:

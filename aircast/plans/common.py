@@ -16,6 +16,15 @@ from aircast.sources.tables import read_table
 DEFAULT_AS_OF = "2026-01-01 12:00:00"
 
 
+def refresh(df: DataFrame, job: str, name: str, partition_by=()) -> DataFrame:
+    """Overwrite the snapshot table ``name`` of a fresh run folder with ``df``; return it."""
+    from aircast.session import new_run_dir
+    from aircast.sources.sinks import write_snapshot
+
+    path = f"{new_run_dir(df.sparkSession, job)}/{name}"
+    return write_snapshot(df, path, partition_by)
+
+
 def prepare(spark: SparkSession) -> None:
     """Jobs compute dates from UTC timestamps."""
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":

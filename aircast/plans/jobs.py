@@ -24,7 +24,6 @@ from aircast.sources.tables import AUDIT_COLUMNS, SCHEMAS
 
 # Tags of runs recorded by the scheduled job.
 RUN_TAGS = {"owner": "svc-forecast@aq-team.example", "branch": "main", "commit": "abc1234"}
-PYTHON_FAMILIES = tuple(f for f in BAKEOFF_FAMILIES if f != "SeasonalNaive")
 
 
 class Tables:
@@ -128,7 +127,9 @@ def champion_forecast_from(ts: DataFrame, champions: DataFrame, horizon: int = 7
 
 def champion_forecast(spark: SparkSession, root: str) -> DataFrame:
     champs = runs.champions_from_runs(table(spark, root, "model_runs"))
-    return champion_forecast_from(staged_series(spark, root), champs)
+    fc = champion_forecast_from(staged_series(spark, root), champs)
+    t = Tables(new_run_dir(spark, "champion-forecast"))
+    return sinks.write_snapshot(series.ordered_series(fc), t.gold_ward_forecast)
 
 
 def forecast_from_state(spark: SparkSession, root: str, horizon: int = 10) -> DataFrame:

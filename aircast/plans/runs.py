@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aircast.operators import runs
-from aircast.plans.common import as_of, table
+from aircast.plans.common import as_of, refresh, table
 
 
 def search_runs(spark: SparkSession, root: str, limit: int = 200, **tags: str) -> DataFrame:
@@ -20,7 +20,9 @@ def archive_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def champions_from_latest_runs(spark: SparkSession, root: str) -> DataFrame:
-    return runs.champions_from_runs(table(spark, root, "model_runs"))
+    """Champion per ward from its latest bake-off, written to the champion snapshot table."""
+    return refresh(runs.champions_from_runs(table(spark, root, "model_runs")), "champions",
+                   "gold_ward_champion")
 
 
 def bakeoff_leaderboard(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from aircast.operators import alerts, feeds, forecast, series
 from aircast.plans.common import (
     active_subscriptions,
     as_of,
+    refresh,
     silver_readings,
     table,
     ward_series,
@@ -22,15 +23,21 @@ def silver_readings_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ward_daily_series(spark: SparkSession, root: str) -> DataFrame:
-    return ward_series(spark, root)
+    """Refresh the gold series table (overwritten, rows ordered by ward and day)."""
+    return refresh(series.ordered_series(ward_series(spark, root)), "gold-series", "gold_ward_daily_ts")
 
 
-def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
+def _naive(spark: SparkSession, root: str) -> DataFrame:
     return forecast.seasonal_naive(ward_series(spark, root), horizon=7, season=7)
 
 
+def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day seasonal-naive forecast per ward, written to the forecast table."""
+    return refresh(series.ordered_series(_naive(spark, root)), "naive-forecast", "gold_ward_forecast")
+
+
 def forecast_breaches(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.breaches(seasonal_naive_forecast(spark, root), min_band=4)
+    return forecast.breaches(_naive(spark, root), min_band=4)
 
 
 def naive_alerts_next_week(spark: SparkSession, root: str) -> DataFrame:

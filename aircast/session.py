@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: no web UI, UTC wall time, adaptive execution with
-# skew-join splitting and partition coalescing, Arrow batches for the grouped maps and
-# the RocksDB state store for the streaming dedupe.
+# skew-join splitting and partition coalescing, Arrow batches for the grouped maps,
+# one BLAS thread per Python task and the RocksDB state store for the streaming dedupe.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
