@@ -201,3 +201,25 @@ def test_readings_stream_counts_implausible_values(spark, odd):
     counts = spark.read.parquet(f"{run}/quality").agg(F.sum("plausible_pm25"), F.sum("rows")).first()
     assert counts[1] == silver.count()
     assert counts[0] == silver.filter("NOT coalesce(pm25 BETWEEN 0 AND 500, false)").count() > 0
+
+
+def test_readings_in_many_runs_equal_one_batch(spark, sf001):
+    """Land the readings table in four arrival-ordered files, ingest after each, and
+    compare the silver table with the one-pass batch result."""
+    from aircast.plans.oracle_sql import SILVER_READINGS_SQL
+    from aircast.sources.tables import read_table
+
+    from compare import assert_same, duck
+
+    run = new_run_dir(spark, "test-many-runs")
+    landing, silver, ck = f"{run}/landing", f"{run}/silver", f"{run}/ck"
+    landed = read_table(spark, sf001, "ward_readings")
+    secs = F.unix_seconds("_ingested_at")
+    lo, hi = landed.agg(F.min(secs), F.max(secs)).first()
+    cuts = [lo + (hi - lo) * k // 4 for k in range(1, 4)]
+    part = (F.when(secs <= cuts[0], 0).when(secs <= cuts[1], 1).when(secs <= cuts[2], 2).otherwise(3))
+    tagged = landed.withColumn("_part", part)
+    for k in range(4):
+        tagged.filter(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(f"{landing}/part{k}")
+        run_ingest(spark, landing, silver, ck)
+    assert_same(ingest.read_silver_readings(spark, silver), duck(sf001), SILVER_READINGS_SQL)
