@@ -89,3 +89,21 @@ def append_partitioned(df: DataFrame, target: str, partition_by: str) -> None:
     """Append rows to a table partitioned by ``partition_by``; columns match by name."""
     ensure_table(df.sparkSession, target, df.schema, [partition_by])
     df.write.mode("append").partitionBy(partition_by).parquet(target)
+
+
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
+               comment: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
+    """Refresh a catalog table: overwrite it, optionally partitioned, then set its
+    comment and properties. For deployments that keep gold tables in a catalog."""
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    if comment is not None:
+        text = comment.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('comment' = '{text}')")
+    if properties:
+        pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+    return spark.table(name)

@@ -15,6 +15,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.checkpoint.dir": scratch,
         "spark.driver.memory": "8g",
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -223,3 +223,15 @@ def test_readings_in_many_runs_equal_one_batch(spark, sf001):
         tagged.filter(F.col("_part") == k).drop("_part").coalesce(1).write.parquet(f"{landing}/part{k}")
         run_ingest(spark, landing, silver, ck)
     assert_same(ingest.read_silver_readings(spark, silver), duck(sf001), SILVER_READINGS_SQL)
+
+
+def test_catalog_table_with_comment_and_properties(spark):
+    df = spark.createDataFrame([("W1", 1.0), ("W2", 2.0)], "ward_id string, y double")
+    out = sinks.save_table(df, "gold_test_series", ["ward_id"], comment="Each ward's daily series",
+                           properties={"quality": "gold"})
+    assert out.count() == 2
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES gold_test_series").collect()}
+    info = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED gold_test_series").collect()}
+    assert props.get("quality") == "gold" and info.get("Comment") == "Each ward's daily series"
+    sinks.save_table(df.limit(1), "gold_test_series")
+    assert spark.table("gold_test_series").count() == 1
