@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aircast.streaming.ingest import start_with_partitions
+
 
 def per_minute_counts(receipts_stream: DataFrame) -> DataFrame:
     return (receipts_stream.filter(F.col("delivery_ts").isNotNull())
@@ -21,7 +23,7 @@ def per_minute_counts(receipts_stream: DataFrame) -> DataFrame:
 
 
 def start_minute_counts(receipts_stream: DataFrame, updates_path: str, checkpoint: str,
-                        trigger: str | None = None) -> StreamingQuery:
+                        trigger: str | None = None, partitions: int | None = None) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(f"{updates_path.rstrip('/')}/batch={batch_id}"))
@@ -29,7 +31,7 @@ def start_minute_counts(receipts_stream: DataFrame, updates_path: str, checkpoin
     writer = (per_minute_counts(receipts_stream).writeStream.outputMode("update")
               .foreachBatch(run).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    return start_with_partitions(receipts_stream.sparkSession, partitions, writer.start)
 
 
 def read_minute_counts(spark: SparkSession, updates_path: str) -> DataFrame:
