@@ -33,27 +33,32 @@ def split_old_runs(runs: DataFrame, as_of, months: int = 6) -> tuple[DataFrame,
 
 def latest_bakeoff(runs: DataFrame) -> DataFrame:
     """Each ward's latest scheduled bake-off: runs on the UTC date of its newest bake-off
-    run, one per family (the latest, ties by run id), errors made finite-or-infinite."""
-    cand = runs.filter(F.col("run_purpose") == "bakeoff")
-    ward_day = F.max(F.to_date("start_time")).over(Window.partitionBy("ward_id"))
-    same_day = cand.withColumn("_day", F.to_date("start_time")).withColumn("_last_day", ward_day) \
-        .filter(F.col("_day") == F.col("_last_day"))
-    w = Window.partitionBy("ward_id", "model").orderBy(F.col("start_time").desc(), F.col("run_id").asc())
-    kept = same_day.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return kept.select("ward_id", "model", finite_or_inf(F.col("smape")).alias("smape"),
-                       finite_or_inf(F.col("mae")).alias("mae"), "run_id", "start_time")
+    run, one per family (the latest, ties by run id), errors made finite-or-infinite.
+
+    Built from aggregates (map-side combined) rather than windows, so a ward holding a
+    large share of all runs is never sorted whole in one task."""
+    cand = (runs.filter(F.col("run_purpose") == "bakeoff")
+            .withColumn("_day", F.to_date("start_time")))
+    last_day = cand.groupBy("ward_id").agg(F.max("_day").alias("_last_day"))
+    same_day = cand.join(last_day, "ward_id").filter(F.col("_day") == F.col("_last_day"))
+    # Latest start first, then the smallest run id.
+    pick = F.min(F.struct(-F.unix_micros("start_time"), F.col("run_id"), F.col("smape"),
+                          F.col("mae"), F.col("start_time"))).alias("_r")
+    kept = same_day.groupBy("ward_id", "model").agg(pick)
+    return kept.select("ward_id", "model", finite_or_inf(F.col("_r.smape")).alias("smape"),
+                       finite_or_inf(F.col("_r.mae")).alias("mae"),
+                       F.col("_r.run_id").alias("run_id"), F.col("_r.start_time").alias("start_time"))
 
 
 def champions_from_runs(runs: DataFrame) -> DataFrame:
     """Lowest sMAPE per ward in its latest bake-off, ties by family; flags all-failed wards."""
     kept = latest_bakeoff(runs)
-    w = Window.partitionBy("ward_id").orderBy("smape", "model")
-    best = (kept.withColumn("_rn", F.row_number().over(w))
-            .withColumn("all_failed", F.min("smape").over(Window.partitionBy("ward_id"))
-                        == float("inf"))
-            .filter("_rn = 1"))
-    return best.select("ward_id", "model", F.col("smape").alias("smape_backtest"),
-                       F.col("mae").alias("mae_backtest"), "run_id", "all_failed")
+    best = kept.groupBy("ward_id").agg(
+        F.min(F.struct("smape", "model", "mae", "run_id")).alias("_b"))
+    return best.select("ward_id", F.col("_b.model").alias("model"),
+                       F.col("_b.smape").alias("smape_backtest"),
+                       F.col("_b.mae").alias("mae_backtest"), F.col("_b.run_id").alias("run_id"),
+                       (F.col("_b.smape") == float("inf")).alias("all_failed"))
 
 
 def bakeoff_leaderboard(runs: DataFrame) -> DataFrame:
@@ -93,11 +98,12 @@ def apply_registrations(versions: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def current_champions(versions: DataFrame, as_of) -> DataFrame:
     """Per name: the greatest champion-aliased version, else the greatest version."""
-    w = Window.partitionBy("name").orderBy(
-        (F.col("alias") == "champion").desc_nulls_last(), F.col("version").desc())
-    return (versions.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-            .select("name", "version", "model_family", "smape_backtest", "run_id", "created_at",
-                    F.to_timestamp(F.lit(as_of)).alias("frozen_at")))
+    aliased = F.coalesce(F.col("alias") == "champion", F.lit(False))
+    pick = F.max(F.struct(aliased.alias("_a"), F.col("version"), F.col("model_family"),
+                          F.col("smape_backtest"), F.col("run_id"), F.col("created_at"))).alias("_c")
+    return versions.groupBy("name").agg(pick).select(
+        "name", "_c.version", "_c.model_family", "_c.smape_backtest", "_c.run_id", "_c.created_at",
+        F.to_timestamp(F.lit(as_of)).alias("frozen_at"))
 
 
 def roster_review(runs: DataFrame, versions: DataFrame, as_of) -> DataFrame:
@@ -138,15 +144,18 @@ def family_accuracy_by_bakeoff(runs: DataFrame) -> DataFrame:
     sMAPE and wards won (lowest sMAPE in that bake-off, ties by family)."""
     cand = (runs.filter(F.col("run_purpose") == "bakeoff")
             .withColumn("bakeoff_date", F.to_date("start_time")))
-    latest = Window.partitionBy("ward_id", "bakeoff_date", "model").orderBy(
-        F.col("start_time").desc(), F.col("run_id").asc())
-    kept = (cand.withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
-            .withColumn("smape", finite_or_inf(F.col("smape"))))
-    best = Window.partitionBy("ward_id", "bakeoff_date").orderBy("smape", "model")
-    ranked = kept.withColumn("_won", F.row_number().over(best) == 1)
+    pick = F.min(F.struct(-F.unix_micros("start_time"), F.col("run_id"), F.col("smape"))).alias("_r")
+    kept = (cand.groupBy("ward_id", "bakeoff_date", "model").agg(pick)
+            .select("ward_id", "bakeoff_date", "model", finite_or_inf(F.col("_r.smape")).alias("smape")))
+    winners = (kept.groupBy("ward_id", "bakeoff_date")
+               .agg(F.min(F.struct("smape", "model")).alias("_w"))
+               .filter(F.col("_w.smape") < float("inf"))
+               .select("ward_id", "bakeoff_date", F.col("_w.model").alias("model"),
+                       F.lit(True).alias("_won")))
+    ranked = kept.join(winners, ["ward_id", "bakeoff_date", "model"], "left")
     finite = F.col("smape") < float("inf")
     return ranked.groupBy("bakeoff_date", "model").agg(
         F.count(F.lit(1)).alias("n_wards"),
         F.count_if(~finite).alias("n_failed"),
         F.avg(F.when(finite, F.col("smape"))).alias("mean_smape"),
-        F.count_if(F.col("_won") & finite).alias("wins"))
+        F.count_if(F.coalesce(F.col("_won"), F.lit(False))).alias("wins"))
