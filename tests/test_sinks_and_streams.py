@@ -235,3 +235,24 @@ def test_catalog_table_with_comment_and_properties(spark):
     assert props.get("quality") == "gold" and info.get("Comment") == "Each ward's daily series"
     sinks.save_table(df.limit(1), "gold_test_series")
     assert spark.table("gold_test_series").count() == 1
+
+
+def test_bounded_state_refuses_days_behind_the_horizon(spark):
+    run = new_run_dir(spark, "test-horizon")
+    landing, silver, ck = f"{run}/landing", f"{run}/silver", f"{run}/ck"
+
+    def go():
+        q = ingest.start_readings_ingest(stream_folder(spark, landing, "ward_readings", 1), silver, ck,
+                                         state_horizon_days=10)
+        q.awaitTermination()
+        return {(r.ward_id, str(r.reading_date)) for r in ingest.read_silver_readings(spark, silver).collect()}
+
+    land(spark, landing, "f1", [reading("W1", "2025-03-01", "10", "f1.csv", 2, T0),
+                                reading("W1", "2025-03-20", "12", "f1.csv", 3, T0)])
+    assert go() == {("W1", "2025-03-01"), ("W1", "2025-03-20")}
+    later = T0 + dt.timedelta(days=1)
+    # 2025-03-02 lies more than ten days behind the newest day seen: refused with bounded state.
+    land(spark, landing, "f2", [reading("W2", "2025-03-02", "9", "f2.csv", 2, later),
+                                reading("W2", "2025-03-19", "8", "f2.csv", 3, later)])
+    got = go()
+    assert ("W2", "2025-03-19") in got and ("W2", "2025-03-02") not in got
