@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aircast.families import BAKEOFF_FAMILIES
-from aircast.operators import alerts, forecast, runs as run_ops
+from aircast.operators import forecast, runs as run_ops
 from aircast.plans import alerting, jobs, series_reports
 from aircast.plans.common import table, ward_series
 from aircast.session import new_run_dir

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from aircast.operators import alerts, dispatch
