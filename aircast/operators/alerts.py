@@ -129,7 +129,10 @@ def assign_batches(keys: DataFrame, size: int = 60, buckets: int | None = None)
 
 def realert_band_changes(ledger: DataFrame) -> DataFrame:
     """Subscription-days alerted under two or more bands."""
-    keyed = ledger.dropDuplicates(["alert_key"])
+    # One row per key: its first recording (earliest created_at).
+    keyed = (ledger.groupBy("alert_key")
+             .agg(F.min(F.struct("created_at", "subscription_id", "forecast_date", "daqi_band")).alias("_k"))
+             .select("alert_key", "_k.*"))
     first = F.min_by("daqi_band", F.struct("created_at", "alert_key"))
     # Latest created_at first, then alert_key ascending.
     last = F.min_by("daqi_band", F.struct(-F.unix_micros("created_at"), F.col("alert_key")))

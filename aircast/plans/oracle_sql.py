@@ -267,7 +267,8 @@ SELECT _source_file AS source_file, min(_ingested_at) AS ingested_at, count(*) A
 FROM typed GROUP BY _source_file"""
 
 REALERT_BAND_CHANGES_SQL = """
-WITH k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY alert_key ORDER BY created_at) AS rn
+WITH k AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY alert_key ORDER BY created_at,
+                            subscription_id NULLS FIRST, forecast_date NULLS FIRST, daqi_band NULLS FIRST) AS rn
                           FROM alert_ledger) WHERE rn = 1)
 SELECT subscription_id, forecast_date, count(DISTINCT alert_key) AS n_alerts,
        arg_min(daqi_band, (created_at, alert_key)) AS first_band,
