@@ -41,25 +41,29 @@ def daqi_struct(value: Column, upper_bounds=PM25_UPPER_BOUNDS) -> Column:
     return F.struct(band.alias("band"), daqi_label(band).alias("label"))
 
 
-def band_from_scale(df: DataFrame, value_col: str, pollutant: str, scale: DataFrame,
-                    out_band: str, out_label: str | None = None) -> DataFrame:
-    """Band ``value_col`` with the rows of a band table for one pollutant.
+def band_from_scale(df: DataFrame, value_col: str, pollutant: str | None, scale: DataFrame,
+                    out_band: str, out_label: str | None = None,
+                    pollutant_col: str | None = None) -> DataFrame:
+    """Band ``value_col`` with the rows of a band table (``pollutant, band, upper_ugm3, label``).
 
-    The band is the smallest band whose ``upper_ugm3`` is at least the value, else the
-    band whose ``upper_ugm3`` is NULL. The band table is a fixed-size configuration
-    table (ten rows per pollutant), folded into one array row and broadcast, so the
-    lookup is a per-row array search with no shuffle of ``df``.
+    The pollutant is a fixed name (``pollutant``) or, for long frames holding several
+    pollutants, a column (``pollutant_col``). The band is the smallest band whose
+    ``upper_ugm3`` is at least the value, else the band whose ``upper_ugm3`` is NULL.
+    The band table is a fixed-size configuration table (ten rows per pollutant), folded
+    into one array row per pollutant and broadcast, so the lookup is a per-row array
+    search with no shuffle of ``df``.
     """
-    bounds = (scale.filter(F.col("pollutant") == pollutant)
-              .groupBy(F.col("pollutant").alias("_pollutant")).agg(F.array_sort(F.collect_list(
-                  F.struct(F.col("band").cast("int").alias("band"),
-                           F.col("upper_ugm3").alias("upper"),
-                           F.col("label").alias("label")))).alias("_bands")))
+    table = scale if pollutant is None else scale.filter(F.col("pollutant") == pollutant)
+    bounds = (table.groupBy(F.col("pollutant").alias("_pollutant")).agg(F.array_sort(F.collect_list(
+        F.struct(F.col("band").cast("int").alias("band"),
+                 F.col("upper_ugm3").alias("upper"),
+                 F.col("label").alias("label")))).alias("_bands")))
     v = F.col(value_col)
     hits = F.filter(F.col("_bands"), lambda b: b["upper"].isNotNull() & (b["upper"] >= v))
     open_band = F.filter(F.col("_bands"), lambda b: b["upper"].isNull())
     first = F.coalesce(F.try_element_at(hits, F.lit(1)), F.try_element_at(open_band, F.lit(1)))
-    out = (df.withColumn("_pollutant", F.lit(pollutant))
+    key = F.col(pollutant_col) if pollutant_col else F.lit(pollutant)
+    out = (df.withColumn("_pollutant", key)
            .join(F.broadcast(bounds), "_pollutant", "left")
            .withColumn(out_band, F.when(v.isNotNull(), first["band"])))
     if out_label:

@@ -102,19 +102,27 @@ POLLUTANTS = (("pm25", "y"), ("no2", "no2"), ("o3", "o3"))
 
 def multi_pollutant_naive_index(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal-naive forecasts of each pollutant, banded on its own scale, plus the
-    overall index (the highest band) labelled on the PM2.5 scale."""
+    overall index (the highest band) labelled on the PM2.5 scale.
+
+    The series is unpivoted to one row per ward, day and pollutant, so one pass with
+    the pollutant added to the series keys forecasts all three; the result is pivoted
+    back to one row per ward and day."""
     ts = ward_series(spark, root)
     scale = table(spark, root, "band_scale")
-    per = None
-    for name, column in POLLUTANTS:
-        fc = (forecast.seasonal_naive(ts, 7, 7, value=column)
-              .select("ward_id", "ds", F.col("yhat_pm25").alias(name)))
-        fc = band_from_scale(fc, name, name, scale, f"{name}_band")
-        per = fc if per is None else per.join(fc, ["ward_id", "ds"], "full_outer")
+    long = ts.select("ward_id", "ds", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("pollutant"), F.col(column).alias("v"))
+        for name, column in POLLUTANTS])).alias("_p")).select("ward_id", "ds", "_p.*")
+    fc = (forecast.seasonal_naive(long, 7, 7, value="v", keys=("ward_id", "pollutant"))
+          .select("ward_id", "pollutant", "ds", F.col("yhat_pm25").alias("v")))
+    banded = band_from_scale(fc, "v", None, scale, "band", pollutant_col="pollutant")
+    wide = banded.groupBy("ward_id", "ds").agg(*[
+        agg for name, _c in POLLUTANTS for agg in (
+            F.max(F.when(F.col("pollutant") == name, F.col("v"))).alias(name),
+            F.max(F.when(F.col("pollutant") == name, F.col("band"))).alias(f"{name}_band"))])
     overall = F.greatest(*[F.col(f"{n}_band") for n, _ in POLLUTANTS])
     labels = (scale.filter(F.col("pollutant") == "pm25")
               .select(F.col("band").alias("overall_band"), F.col("label").alias("overall_label")))
-    out = per.withColumn("overall_band", overall).join(F.broadcast(labels), "overall_band", "left")
+    out = wide.withColumn("overall_band", overall).join(F.broadcast(labels), "overall_band", "left")
     return out.select("ward_id", "ds", "pm25", "pm25_band", "no2", "no2_band", "o3", "o3_band",
                       "overall_band", "overall_label")
 
