@@ -200,6 +200,16 @@ def backtest_families(split: DataFrame, families: Sequence[str],
         "error", "state")
 
 
+def error_by_step(split: DataFrame, families, partitions: int | None = None) -> DataFrame:
+    """Backtest errors per family and forecast step (days ahead of the last training day)."""
+    obs = observed(split)
+    rows = obs.withColumn("model", F.explode(F.array(*[F.lit(f) for f in families])))
+    fits = materialize(fit_families(rows, None, partitions), "step-fits")
+    paired = (explode_forecasts(fits.filter(F.col("error").isNull()))
+              .join(obs.filter("NOT is_train").select("ward_id", "ds", "y"), ["ward_id", "ds"]))
+    return score(paired, ["model", "step"]).withColumnRenamed("n_test", "n_pairs")
+
+
 def select_champions(bakeoff: DataFrame, keys: Sequence[str] = KEYS,
                      metric: str = "smape_backtest") -> DataFrame:
     """Lowest error per series, ties by family name; flags series where every fit failed."""

@@ -108,6 +108,13 @@ def model_bakeoff(spark: SparkSession, root: str) -> DataFrame:
                     "n_train", "n_test", "error")
 
 
+def backtest_error_by_step(spark: SparkSession, root: str) -> DataFrame:
+    """sMAPE and MAE of every family by days ahead over the 28-day holdout, to see how
+    fast each family's accuracy decays with the horizon."""
+    split = series.holdout_split(staged_series(spark, root), 28)
+    return forecast.error_by_step(split, BAKEOFF_FAMILIES)
+
+
 def champion_forecast_from(ts: DataFrame, champions: DataFrame, horizon: int = 7) -> DataFrame:
     """Refit each ward's champion family on its full history and forecast ``horizon`` days.
 

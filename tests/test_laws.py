@@ -169,3 +169,15 @@ def test_daily_run_passes_data_through_tables(spark, sf001):
     # The same day again: the streams find nothing new and no alert is recorded twice.
     again = jobs.daily_run(spark, sf001, families=("SeasonalNaive", "AutoETS"), tables_dir=base)
     assert again.count() == 0
+
+
+def test_error_by_step_agrees_with_the_naive_backtest(spark, sf001):
+    """The seasonal-naive family's step errors, pooled, give the naive backtest's MAE."""
+    by_step = jobs.backtest_error_by_step(spark, sf001).filter(F.col("model") == "SeasonalNaive")
+    pooled = by_step.agg((F.sum(F.col("mae") * F.col("n_pairs")) / F.sum("n_pairs")).alias("m"),
+                         F.sum("n_pairs").alias("n")).first()
+    scores = series_reports.holdout_naive_scores(spark, sf001).filter(F.col("error").isNull())
+    exact = scores.agg((F.sum(F.col("mae_backtest") * F.col("n_test")) / F.sum("n_test")).alias("m"),
+                       F.sum("n_test").alias("n")).first()
+    assert pooled.n == exact.n and pooled.m == pytest.approx(exact.m)
+    assert tuple(by_step.agg(F.min("step"), F.max("step")).first()) == (1, 28)
