@@ -180,4 +180,7 @@ def test_error_by_step_agrees_with_the_naive_backtest(spark, sf001):
     exact = scores.agg((F.sum(F.col("mae_backtest") * F.col("n_test")) / F.sum("n_test")).alias("m"),
                        F.sum("n_test").alias("n")).first()
     assert pooled.n == exact.n and pooled.m == pytest.approx(exact.m)
-    assert tuple(by_step.agg(F.min("step"), F.max("step")).first()) == (1, 28)
+    # Steps count days from each ward's last training day, so a ward missing days just
+    # before the cutoff is forecast more than 28 days ahead.
+    lo, hi = by_step.agg(F.min("step"), F.max("step")).first()
+    assert lo == 1 and hi >= 28
