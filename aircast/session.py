@@ -76,13 +76,17 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for state, taken from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder for state, taken from ``spark.checkpoint.dir``.
+
+    When the session names none, a folder below the session's warehouse (the storage
+    every executor already reaches) becomes the checkpoint folder."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_aircast_state")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

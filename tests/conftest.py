@@ -13,11 +13,13 @@ def spark():
     session = build_session("local[8]", "aircast-tests", extra={
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
-        "spark.checkpoint.dir": scratch,
         "spark.driver.memory": "8g",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     session.sparkContext.setLogLevel("ERROR")
+    # Use the configured shared folder; only a session without one gets the scratch folder.
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
