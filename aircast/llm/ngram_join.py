@@ -2,7 +2,9 @@
 
 1. All n-grams have one order, rare ones first. Two sets as similar as asked must share one of
    the first few n-grams of each, so texts that share none of these are never compared.
-2. Texts that share such n-grams, directly or through others, form a family; no link leaves it.
+2. Each set has a sketch of about one bit an n-gram, the parity of its hashes. Two sets differ in at
+   least as many n-grams as their sketches in bits, which rules out nearly all texts that met by
+   chance. Those left form families, through others too; no link leaves a family.
 3. Each family is cut into chunks. The sets of a chunk form a prefix tree that starts with their
    commonest n-grams; all sets of another chunk walk it together, count their overlap once for
    each shared branch, and leave a branch when what remains below is too short for a link.
@@ -30,6 +32,8 @@ FOLD[65:91] += 32
 SLOTS = 1 << 16
 # A chunk's sets hold about so many n-grams together, and it has about so many sets at most.
 CHUNK_NGRAMS, CHUNK_SETS = 1 << 16, 1 << 10
+# Sets that share one rare n-gram are compared in groups of about so many, two groups at a time.
+GROUP_SETS = 1 << 13
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -74,6 +78,57 @@ def identity(grams: np.ndarray) -> tuple[int, int]:
             int(mixed(grams + np.uint64(BASE)).sum().view(np.int64)))
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """Parity of the n-grams that fall on each of 64 bits or more, a power of two of at least their number."""
+    bits = max(64, 1 << (len(grams) - 1).bit_length()) if len(grams) else 64
+    places = (mixed(grams) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def meet(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the sets which their sketches do not tell apart: (node, first of its group)."""
+    labels, words = np.arange(len(nodes)), np.array([len(s) // 8 for s in sketches])
+    for width in np.unique(words):
+        # A set can only link with sets of like size; the larger sketch of two is folded to the smaller.
+        near = np.flatnonzero((words == width) | (words == 2 * width))
+        maps = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width)) for i in near])
+        for i in np.flatnonzero(words[near] == width):
+            differ = np.bitwise_count(maps ^ maps[i]).sum(axis=1, dtype=np.int64)
+            close = near[(100 + percent) * differ <= (100 - percent) * (sizes[near] + sizes[near[i]])]
+            found = np.unique(labels[close])
+            if len(found) > 1:
+                labels[np.isin(labels, found)] = found[0]
+    joined = np.flatnonzero(labels != np.arange(len(nodes)))
+    return nodes[joined], nodes[labels[joined]]
+
+
+def meetings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """meet() for rows sorted by their first three columns, each run of equal ones a group."""
+    waiting: list[pa.RecordBatch] = []
+
+    def finish(rows: pa.Table) -> pa.RecordBatch:
+        keys = np.stack([rows.column(i).to_numpy() for i in range(3)])
+        cuts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+        nodes, sizes, sketches = rows["node"].to_numpy(), rows["n"].to_numpy(), rows["sketch"].to_pylist()
+        found = [meet(nodes[a:b], sizes[a:b], sketches[a:b], percent) for a, b in zip(cuts, [*cuts[1:], len(nodes)])]
+        return pa.record_batch([pa.array(np.concatenate(side)) for side in zip(*found)], names=["a", "b"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+        ends = np.flatnonzero((keys != keys[:, -1:]).any(axis=0))
+        cut = int(ends[-1]) + 1 if len(ends) else 0
+        if waiting and (cut or any(waiting[-1].column(i)[-1] != batch.column(i)[0] for i in range(3))):
+            yield finish(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+            waiting = []
+        elif cut:
+            yield finish(pa.Table.from_batches([batch.slice(0, cut)]))
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield finish(pa.Table.from_batches(waiting))
+
+
 def slot(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(48)).astype(np.int64)
 
@@ -179,16 +234,24 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
                     rare.append(s[np.lexsort((s, weights[slot(s)]))[:needed]].view(np.int64))
                 yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                                        pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                                       pa.array(rare, pa.list_(pa.int64()))], names=["id", "n", "a", "b", "rare"])
+                                       pa.array(rare, pa.list_(pa.int64())), pa.array(map(sketch, sets), pa.binary())],
+                                      names=["id", "n", "a", "b", "rare", "sketch"])
 
-    described = docs.mapInArrow(describe, "id long, n long, a long, b long, rare array<long>").checkpoint()
+    described = docs.mapInArrow(describe, "id long, n long, a long, b long, rare array<long>, sketch binary").checkpoint()
     # One set of each kind stands for its copies: the one of least id.
     classes = (described.where("n > 0 AND id IS NOT NULL").groupBy("a", "b", "n")
-               .agg(F.min("id").alias("node"), F.first("rare").alias("rare")).checkpoint())
+               .agg(F.min("id").alias("node"), F.first("rare").alias("rare"), F.first("sketch").alias("sketch")).checkpoint())
     grams = classes.select("node", F.explode("rare").alias("gram"))
-    meeting = (grams.groupBy("gram").agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
-               .where("least < greatest").select("gram", "least"))
-    families = connected_components(grams.join(meeting, "gram").select(F.col("node").alias("a"), F.col("least").alias("b")))
+    meeting = (grams.groupBy("gram").agg(F.ceil(F.count("node") / GROUP_SETS).alias("parts"), F.count("node").alias("sets"))
+               .where("sets > 1").drop("sets"))
+    part = F.pmod(F.xxhash64("node"), "parts")
+    met = (grams.join(meeting, "gram").withColumn("part", part)
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+           .select("gram", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node")
+           .join(classes.select("node", "n", "sketch"), "node").select("gram", "low", "high", "node", "n", "sketch"))
+    group = ["gram", "low", "high"]
+    families = connected_components(met.repartition(*group).sortWithinPartitions(*group, "node").mapInArrow(
+        lambda batches: meetings(batches, percent), "a long, b long"))
     members = families.join(classes.select("node", "n", "a", "b"), "node")
     chunks = members.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("n") / CHUNK_NGRAMS, F.count("n") / CHUNK_SETS)).alias("chunks"))
