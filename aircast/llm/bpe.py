@@ -88,7 +88,7 @@ def encode_corpus(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for row, texts, goes_on in text_blocks(batch, 1, block_bytes):
+            for row, texts, _ in text_blocks(batch, 1, block_bytes, whole=True):
                 keys = batch.column(0).slice(row, len(texts))
                 odd = has_double_spaces(texts)
                 for some, split in ((~odd, split_at_spaces), (odd, split_with_care)):

@@ -123,7 +123,7 @@ def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col:
                                       names=["trigger", "phrase", "doc", "place"])
 
     found = keyed.select("doc", "kind", "text").mapInArrow(phrases, "trigger long, phrase long, doc long, place long")
-    common = found.groupBy("trigger").count().where("count > 1").select("trigger")
+    common = found.groupBy("trigger").count().where("count > 1").select("trigger").checkpoint()
     found = found.join(common, "trigger", "left_semi").checkpoint()
     dictionary = found.groupBy("trigger", "phrase").agg(F.min(F.struct("doc", "place")).alias("first"))
 
