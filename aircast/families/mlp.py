@@ -3,7 +3,7 @@
 28 lagged values feed 64 ReLU units, dropout 0.1, 32 ReLU units and one linear
 output per forecast step. Trained with Adam (Kingma and Ba, 2015) on mean absolute
 error for 30 epochs in batches of 32, seeded, so a series always gets the same fit.
-The state is the frozen forecast, which later horizons cut or pad.
+The state is the frozen forecast, read at the days asked for.
 """
 
 from __future__ import annotations
@@ -20,12 +20,10 @@ def n_params(horizon: int) -> int:
 
 
 def windows(y: np.ndarray, horizon: int, lag: int = LAG):
-    idx = np.arange(lag, len(y) - horizon + 1)
-    if len(idx) == 0:
+    """Every run of ``lag`` values, and the ``horizon`` values that follow it."""
+    if len(y) < lag + horizon:
         return np.zeros((0, lag)), np.zeros((0, horizon))
-    X = np.stack([y[i - lag:i] for i in idx])
-    Y = np.stack([y[i:i + horizon] for i in idx])
-    return X, Y
+    return np.split(np.lib.stride_tricks.sliding_window_view(y, lag + horizon), [lag], axis=1)
 
 
 def _glorot(rng, fan_in, fan_out):
@@ -93,12 +91,6 @@ def fit(y: np.ndarray, horizon: int, ds=None, seed: int = SEED):
 
 
 def predict(state: dict, horizon: int) -> np.ndarray:
-    return frozen_predict(state, horizon)
-
-
-def frozen_predict(state: dict, horizon: int) -> np.ndarray:
-    """Cut a frozen forecast, or pad it with its last value."""
-    fc = list(state["forecast"])
-    if horizon > len(fc):
-        fc = fc + [fc[-1]] * (horizon - len(fc))
-    return np.asarray(fc[:horizon], dtype=float)
+    """The stored forecast over its own days; its last value holds for all later ones."""
+    stored = np.asarray(state["forecast"], dtype=float)
+    return np.interp(np.arange(horizon), np.arange(len(stored)), stored)

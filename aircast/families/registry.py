@@ -54,7 +54,7 @@ BAKEOFF_FAMILIES = ("SeasonalNaive", "Prophet", "AutoARIMA", "AutoETS", "Keras")
 # How a stored state extends to a new horizon, by its kind.
 _STATE_PREDICTORS = {
     "season": naive.predict,
-    "frozen": mlp.frozen_predict,
+    "frozen": mlp.predict,
     "additive": additive.predict,
     "arima": arima.predict,
     "ets": ets.predict,

@@ -119,9 +119,12 @@ def _fit_group(horizon: int | None):
     and forecast through the series' last holdout day (the backtest). Otherwise fit
     on every row and forecast ``horizon`` days.
     """
-    from aircast.families import get_family
+    from aircast.families import FAMILIES
     from aircast.families.threads import single_thread_blas
 
+    # Sent with the tasks, so that families registered by the caller are known to executors.
+    known = dict(FAMILIES)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         single_thread_blas()
         pdf = pdf.sort_values("ds", kind="mergesort")
@@ -137,7 +140,9 @@ def _fit_group(horizon: int | None):
         row = {"ward_id": ward, "model": model, "origin": origin, "n_train": len(train),
                "horizon": 0, "yhat": None, "state": None, "error": None}
         try:
-            family = get_family(model)
+            if model not in known:
+                raise ValueError(f"unknown forecast family: {model!r}")
+            family = known[model]
             if len(train) < family.min_obs:
                 raise ValueError(f"too few training rows: {len(train)}, need {family.min_obs}")
             if h <= 0:

@@ -84,8 +84,9 @@ def bakeoff(ts: DataFrame, families: Sequence[str] = BAKEOFF_FAMILIES, token: st
     token = token or uuid.uuid4().hex
     split = series.holdout_split(ts, 28)
     parts = []
-    if "SeasonalNaive" in families:
-        parts.append(forecast.naive_backtest(split).withColumn("state", F.lit(None).cast("string")))
+    if "SeasonalNaive" in families or not families:
+        naive = forecast.naive_backtest(split).withColumn("state", F.lit(None).cast("string"))
+        parts.append(naive if families else naive.limit(0))
     others = [f for f in families if f != "SeasonalNaive"]
     if others:
         parts.append(forecast.backtest_families(split, others))

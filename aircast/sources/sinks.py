@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str] = ()) -> None:
     """Create an empty table with the declared schema if none exists at ``path``."""
@@ -71,11 +78,12 @@ def insert_new(df: DataFrame, target: str, key: str = "alert_key",
 
     ``existing`` gives the rows already recorded when they live apart from ``target``
     (for example a read-only copy); by default they are the target's own rows.
-    Returns the appended rows, staged so later reads do not re-run the anti-join."""
+    ``df`` is written once before the target is probed, so a step that acts on the outside
+    world, such as sending, runs once. Returns the appended rows, staged too."""
     spark = df.sparkSession
     ensure_table(spark, target, df.schema)
     known = existing if existing is not None else read_path(spark, target, df.schema)
-    batch = one_per_key(df, key).select(*df.columns)
+    batch = stage(one_per_key(df, key).select(*df.columns), "insert-batch")
     # Probe the recorded keys with this batch's keys (small, broadcast when measured small)
     # instead of shuffling every recorded key: only keys of this batch are looked up.
     seen = known.select(key).join(batch.select(key), key, "left_semi").distinct()
@@ -86,9 +94,14 @@ def insert_new(df: DataFrame, target: str, key: str = "alert_key",
 
 
 def append_partitioned(df: DataFrame, target: str, partition_by: str) -> None:
-    """Append rows to a table partitioned by ``partition_by``; columns match by name."""
-    ensure_table(df.sparkSession, target, df.schema, [partition_by])
-    df.write.mode("append").partitionBy(partition_by).parquet(target)
+    """Append rows to a table partitioned by a copy of ``partition_by``; columns match by name.
+
+    Folder names cannot tell an empty text from a null, nor ``01`` from 1, so the column itself
+    stays in the files as written."""
+    folder = f"{partition_by}_folder"
+    rows = df.withColumn(folder, F.col(partition_by))
+    ensure_table(df.sparkSession, target, rows.schema, [folder])
+    rows.write.mode("append").partitionBy(folder).parquet(target)
 
 
 def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),

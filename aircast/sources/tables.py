@@ -68,8 +68,13 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of one landed table: new files are read once each, in arrival order.
 
-    A stream without a declared schema is refused, so the declared one is always used.
+    A table may be one file or a folder of part files; parts that land later are read by the
+    next run. A stream without a declared schema is refused, so the declared one is always used.
     """
+    from aircast.sources.sinks import is_folder
+
+    if is_folder(spark, table_path(root, name)):
+        return stream_folder(spark, table_path(root, name), name, max_files_per_trigger)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet")
               .option("latestFirst", "false"))
