@@ -59,13 +59,15 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     split = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text.alias("text"),
                         F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"),
                         F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)).alias("lines"))
-    return split.select(
+    # A generator row: filters on these columns stay above it and read them, instead of being pushed
+    # down to the text with each measure written out in full.
+    return split.select(F.inline(F.array(F.struct(
         "row", "text", "words", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words"))
+        repeated_words(F.col("words")).cast("long").alias("n_repeat_words")))))
 
 
 def base_failed() -> Column:
