@@ -11,9 +11,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each round every node joins its least neighbour and the links are redrawn between the
     joined nodes, which at least halves the nodes that still have links. Returns node and
-    component for every node in a link to another; no group is gathered in one place.
+    component for every node in a link to another; no group is gathered in one place. What
+    finds ``links`` runs once.
     """
-    links = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = (links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+             .distinct().checkpoint())
     rounds = []
     while True:
         ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
