@@ -31,21 +31,25 @@ WEB_RULES = (
 )
 
 
-def repeated_words(words: Column) -> Column:
-    """Words that lie in a window of three words found twice or more in the list."""
-    windows = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
-                      1, F.greatest(F.size(words) - 2, F.lit(0)))
-    ordered = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def word_windows(words: Column) -> Column:
+    """A hash of each three words in a row."""
+    return F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
+                   1, F.greatest(F.size(words) - 2, F.lit(0)))
 
-    def covered(rows: Column) -> Column:
-        again = F.filter(rows, lambda r, k: (F.get(rows, k - 1)["h"].eqNullSafe(r["h"]))
-                         | (F.get(rows, k + 1)["h"].eqNullSafe(r["h"])))
-        return F.size(F.array_distinct(F.flatten(
-            F.transform(again, lambda r: F.array(r["i"], r["i"] + 1, r["i"] + 2)))))
 
-    # The outer transform over one element names the sorted list, so that it is sorted once.
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-        F.transform(F.array(ordered), covered)[0])
+def sorted_windows(windows: Column) -> Column:
+    """Windows with their places, equal ones side by side; null where all differ."""
+    places = F.sequence(F.lit(0), F.size(windows) - 1)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows),
+                  F.sort_array(F.arrays_zip(windows.alias("h"), places.alias("i"))))
+
+
+def repeated_words(hashes: Column, places: Column) -> Column:
+    """How many words lie in a window found twice or more, given the sorted windows."""
+    again = F.filter(places, lambda i, k: F.get(hashes, k).eqNullSafe(F.get(hashes, k - 1))
+                     | F.get(hashes, k).eqNullSafe(F.get(hashes, k + 1)))
+    return F.coalesce(F.size(F.array_distinct(F.flatten(
+        F.transform(again, lambda i: F.array(i, i + 1, i + 2))))), F.lit(0))
 
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -57,17 +61,21 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text.alias("text"),
-                        F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"),
+                        F.array_remove(F.split(text, SPACE), "").alias("words"),
                         F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE)).alias("lines"))
+    # Windows and their order are columns of their own, so that each is found once for a text.
+    ordered = (split.select("*", word_windows(F.col("words")).alias("windows"))
+               .select("row", "text", "words", "lines", sorted_windows(F.col("windows")).alias("sorted"))
+               .select("row", "text", "words", "lines", F.col("sorted.h").alias("hashes"), F.col("sorted.i").alias("places")))
     # A generator row: filters on these columns stay above it and read them, instead of being pushed
     # down to the text with each measure written out in full.
-    return split.select(F.inline(F.array(F.struct(
+    return ordered.select(F.inline(F.array(F.struct(
         "row", "text", "words", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).cast("long").alias("n_repeat_words")))))
+        repeated_words(F.col("hashes"), F.col("places")).cast("long").alias("n_repeat_words")))))
 
 
 def base_failed() -> Column:
@@ -75,13 +83,17 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def order_rules(measured: DataFrame, rules: tuple[Rule, ...], sample_rows: int = 2000) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text",
+                sample_rows: int = 2000) -> list[Rule]:
     """Rules by the share of documents that they reject per second, best first.
 
-    Cost and selectivity are taken on the first ``sample_rows`` rows at most. They only decide
-    the order in which rules run: every document meets the same rules whatever the order.
+    Cost and selectivity are taken on the first ``sample_rows`` texts of under 64 KiB, which Spark
+    finds without reading all partitions. They only decide the order in which rules run: every
+    document meets the same rules whatever the order.
     """
-    sample = measured.limit(sample_rows).drop("row").persist()
+    short = docs.select(F.col(text_col).alias("text")).where(F.octet_length("text") < 1 << 16)
+    texts = docs.sparkSession.createDataFrame(short.take(sample_rows), short.schema)
+    sample = measure(texts).drop("row").persist()
     try:
         sample.count()
         value = {}
@@ -107,5 +119,5 @@ def rejected_by(rules: list[Rule]) -> Column:
 
 def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = WEB_RULES) -> DataFrame:
     """``measure`` with rejected_by: the rule that a document fails, null for those to keep."""
-    measured = measure(docs, text_col)
-    return measured.withColumn("rejected_by", rejected_by(order_rules(measured, rules)))
+    order = order_rules(docs, rules, text_col)
+    return measure(docs, text_col).withColumn("rejected_by", rejected_by(order))
