@@ -151,8 +151,9 @@ def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col:
                                       names=["trigger", "parts", "part", "doc", "place", "piece"])
 
     everything = ["doc", "kind", "text", "row"]
-    pieces = keyed.join(inside, ["doc", "kind"]).select(*everything, "phrases").mapInArrow(
-        cut_out, "trigger long, parts long, part long, doc long, place long, piece binary")
+    # A text that has several rows sends its phrases once, so that they do not repeat each other.
+    texts = keyed.join(inside, ["doc", "kind"]).select(*everything, "phrases").dropDuplicates(["doc", "kind"])
+    pieces = texts.mapInArrow(cut_out, "trigger long, parts long, part long, doc long, place long, piece binary")
     partly = (pieces.repartition("trigger", "part").sortWithinPartitions("trigger", "part", "doc", "place")
               .mapInArrow(lambda batches: repeated_suffixes(batches, length), "doc long, kind long, first long, end long"))
     spans = whole.unionByName(partly).groupBy("doc", "kind").agg(F.collect_set(F.struct("first", "end")).alias("spans"))

@@ -70,6 +70,12 @@ def test_repeated_passages(case):
     same(cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), repeats(rows))
 
 
+def test_rows_of_one_text_are_not_repeats_of_each_other(spark):
+    docs = spark.createDataFrame(ROWS * 2, "doc_id long, text string").repartition(3)
+    cut = passages.remove_repeats(docs, ["doc_id"])
+    same(cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), repeats(ROWS) * 2)
+
+
 def test_shards_fit_their_limit(case):
     rows, docs = case
     found = sharding.assign_shards(docs, limit=6000).select("row.doc_id", "n_bytes", "depth", "shard").collect()
