@@ -89,8 +89,9 @@ def meet(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: i
     """Links that join the sets which their sketches do not tell apart: (node, first of its group)."""
     labels, words = np.arange(len(nodes)), np.array([len(s) // 8 for s in sketches])
     for width in np.unique(words):
-        # A set can only link with sets of like size; the larger sketch of two is folded to the smaller.
-        near = np.flatnonzero((words == width) | (words == 2 * width))
+        # Sets that link differ in size by 100 / percent at most, so their sketches by less than twice
+        # that; the larger sketch of two is folded to the smaller.
+        near = np.flatnonzero((words >= width) & (percent * words < 200 * width))
         maps = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width)) for i in near])
         for i in np.flatnonzero(words[near] == width):
             differ = np.bitwise_count(maps ^ maps[i]).sum(axis=1, dtype=np.int64)
@@ -216,8 +217,10 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     n_shingles and component_id, the least id reachable by links, one row for each row. A text of
     fewer than n words is one n-gram; a null or empty one has none and links with nothing. Rows of
     one id are one node if their sets are equal; a null id stays null and never names a component
-    that has others. Other columns are not read.
+    that has others. Other columns are not read. ``percent`` is from 1 to 100.
     """
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
     key = F.col(id_col).cast("long").alias("id")
     docs = docs.select(key, F.col(text_col).alias("text"))
     weights = slot_counts(docs, "text", n)

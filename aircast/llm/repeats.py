@@ -26,7 +26,8 @@ from aircast.llm.hashing import RollingHash, text_bytes
 TRIGGER = 24
 # Phrases of one trigger beyond so many are compared in several tasks.
 GROUP_PHRASES = 1 << 14
-# A place packs the first byte (from bit 24), 16 bits of the text's hash and the windows (8 bits).
+# A place packs the first byte (from bit 32), 16 bits of the text's hash and the windows (16 bits).
+LONGEST = (1 << 16) - 1 + TRIGGER - 1
 NO_ID = -(1 << 63)
 
 
@@ -93,8 +94,8 @@ def repeated_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
             new[1:] = (np.diff(row[found]) != 0) | (np.diff(inner[found]) != 1)
             a = found[new]
             b = found[np.append(np.flatnonzero(new)[1:] - 1, len(found) - 1)]
-            first = (place[row[a]] >> 24) + inner[a]
-            yield pa.record_batch([pa.array(doc[row[a]]), pa.array(place[row[a]] >> 8 & 0xFFFF), pa.array(first),
+            first = (place[row[a]] >> 32) + inner[a]
+            yield pa.record_batch([pa.array(doc[row[a]]), pa.array(place[row[a]] >> 16 & 0xFFFF), pa.array(first),
                                    pa.array(first + inner[b] - inner[a] + length)], names=["doc", "kind", "first", "end"])
 
 
@@ -106,8 +107,11 @@ def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col:
     all are judged on the texts as given. Returns row (the columns ``carry``), n_bytes, n_removed,
     n_spans (removed runs), kept (UTF-8 bytes) and kept_sha256, one row for each row. A null text
     counts as empty, and a null id comes before all others. Rows alike in id and text are one
-    text and get the same result; texts that only share an id are told apart.
+    text and get the same result; texts that only share an id are told apart. ``length`` is from
+    24 to 65558 bytes.
     """
+    if not TRIGGER <= length <= LONGEST:
+        raise ValueError(f"length must be from {TRIGGER} to {LONGEST}, not {length}")
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
                         F.xxhash64(text).bitwiseAND(0xFFFF).alias("kind"), text.alias("text"),
@@ -118,7 +122,7 @@ def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col:
             doc, kind = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for row, texts, _ in text_blocks(batch, 2, 1 << 20, whole=True):
                 at, start, windows, trigger, phrase = parse(*text_bytes(texts), length)
-                place = start << 24 | kind[row + at] << 8 | windows
+                place = start << 32 | kind[row + at] << 16 | windows
                 yield pa.record_batch([pa.array(trigger), pa.array(phrase), pa.array(doc[row + at]), pa.array(place)],
                                       names=["trigger", "phrase", "doc", "place"])
 
@@ -127,10 +131,10 @@ def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col:
     found = found.join(common, "trigger", "left_semi").checkpoint()
     dictionary = found.groupBy("trigger", "phrase").agg(F.min(F.struct("doc", "place")).alias("first"))
 
-    start, kind = F.expr("shiftright(place, 24)"), F.expr("shiftright(place, 8) & 65535")
+    start, kind = F.expr("shiftright(place, 32)"), F.expr("shiftright(place, 16) & 65535")
     whole = (found.join(dictionary, ["trigger", "phrase"]).where(F.struct("doc", "place") != F.col("first"))
              .select("doc", kind.alias("kind"), start.alias("first"),
-                     (start + F.expr("place & 255") + length - 1).alias("end")))
+                     (start + F.expr("place & 65535") + length - 1).alias("end")))
 
     rivals = dictionary.groupBy("trigger").count().where("count > 1").select(
         "trigger", F.ceil(F.col("count") / GROUP_PHRASES).alias("parts"))
@@ -143,8 +147,8 @@ def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col:
             for doc, text, wanted in zip(batch["doc"].to_pylist(), batch["text"], batch["phrases"].to_pylist()):
                 data, out = text.as_buffer().to_pybytes(), []
                 for p in wanted:
-                    first = p["place"] >> 24
-                    piece = data[first:first + (p["place"] & 255) + length - 1]
+                    first = p["place"] >> 32
+                    piece = data[first:first + (p["place"] & 0xFFFF) + length - 1]
                     out += [(p["trigger"], p["parts"], part, doc, p["place"], piece) for part in range(p["parts"])]
                 columns = list(zip(*out))
                 yield pa.record_batch([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())],

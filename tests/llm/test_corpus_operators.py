@@ -76,6 +76,14 @@ def test_rows_of_one_text_are_not_repeats_of_each_other(spark):
     same(cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), repeats(ROWS) * 2)
 
 
+def test_long_repeated_passages(spark):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
+    cut = passages.remove_repeats(docs, ["doc_id"], length=700)
+    same(cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), repeats(ROWS, 700))
+    with pytest.raises(ValueError, match="length"):
+        passages.remove_repeats(docs, ["doc_id"], length=1 << 17)
+
+
 def test_shards_fit_their_limit(case):
     rows, docs = case
     found = sharding.assign_shards(docs, limit=6000).select("row.doc_id", "n_bytes", "depth", "shard").collect()
@@ -116,6 +124,15 @@ def test_near_copies(case, n, percent):
     same(ngram_join.link_near_copies(docs, n, percent), similar(rows, n, percent))
 
 
+def test_near_copies_of_very_different_length(spark):
+    words = [f"word{i}" for i in range(300)]
+    rows = [(1, " ".join(words[:100])), (2, " ".join(words)), (3, " ".join(words[200:250]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    same(ngram_join.link_near_copies(docs, 3, 30), similar(rows, 3, 30))
+    with pytest.raises(ValueError, match="percent"):
+        ngram_join.link_near_copies(docs, 3, 0)
+
+
 def test_quality_measures(case):
     rows, docs = case
     found = quality.judge(docs)
