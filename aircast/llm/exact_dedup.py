@@ -50,6 +50,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text, all columns kept."""
-    stay = find_copies(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_stays")).distinct()
-    kept = docs.join(stay, docs[id_col].eqNullSafe(stay["_stays"]), "left_semi")
-    return kept.dropDuplicates([id_col, text_col])
+    stay = find_copies(docs, id_col, text_col).where("kept").select(
+        F.col(id_col).alias("_stays"), F.col("text_sha256").alias("_sha256")).distinct()
+    hashed = docs.withColumn("_text", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    same = hashed[id_col].eqNullSafe(stay["_stays"]) & (hashed["_text"] == stay["_sha256"])
+    return hashed.join(stay, same, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")

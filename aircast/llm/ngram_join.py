@@ -208,21 +208,16 @@ def components_within(own: list[np.ndarray], others: list[np.ndarray] | None, we
     return labels
 
 
-def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """The component of each document under links of near-equal n-gram sets.
+def find_leaders(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Each row's id, hashed (its text), n (n-grams) and leader: the first id and hashed of its component.
 
-    Two documents link when their sets of distinct word n-grams overlap in at least ``percent``
-    of their union. Words are runs without white space, A-Z folded. Returns ``id_col`` (long),
-    n_shingles and component_id, the least id reachable by links, one row for each row. A text of
-    fewer than n words is one n-gram; a null or empty one has none and links with nothing. Rows of
-    one id are one node if their sets are equal; a null id stays null and never names a component
-    that has others. Other columns are not read. ``percent`` is from 1 to 100.
+    Nodes are sets of n-grams, numbered, so that different texts under one id stay apart. A row
+    without n-grams, or without an id and equal to none that has one, has no leader.
     """
     if not 1 <= percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
     key = F.col(id_col).cast("long").alias("id")
-    docs = docs.select(key, F.col(text_col).alias("text"))
+    docs = docs.select(key, F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hashed"))
     weights = slot_counts(docs, "text", n)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,15 +230,19 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
                 for s in sets:
                     needed = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     rare.append(s[np.lexsort((s, weights[slot(s)]))[:needed]].view(np.int64))
-                yield pa.record_batch([batch.column(0).slice(row, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                yield pa.record_batch([batch.column(0).slice(row, len(texts)), batch.column(2).slice(row, len(texts)),
+                                       pa.array([len(s) for s in sets], pa.int64()),
                                        pa.array(a, pa.int64()), pa.array(b, pa.int64()),
                                        pa.array(rare, pa.list_(pa.int64())), pa.array(map(sketch, sets), pa.binary())],
-                                      names=["id", "n", "a", "b", "rare", "sketch"])
+                                      names=["id", "hashed", "n", "a", "b", "rare", "sketch"])
 
-    described = docs.mapInArrow(describe, "id long, n long, a long, b long, rare array<long>, sketch binary").checkpoint()
-    # One set of each kind stands for its copies: the one of least id.
+    described = docs.mapInArrow(
+        describe, "id long, hashed long, n long, a long, b long, rare array<long>, sketch binary").checkpoint()
+    # One set of each kind stands for its copies: the one of least id. Its number holds once it is written.
     classes = (described.where("n > 0 AND id IS NOT NULL").groupBy("a", "b", "n")
-               .agg(F.min("id").alias("node"), F.first("rare").alias("rare"), F.first("sketch").alias("sketch")).checkpoint())
+               .agg(F.min(F.struct("id", "hashed")).alias("first"), F.first("rare").alias("rare"),
+                    F.first("sketch").alias("sketch"))
+               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     grams = classes.select("node", F.explode("rare").alias("gram"))
     meeting = (grams.groupBy("gram").agg(F.ceil(F.count("node") / GROUP_SETS).alias("parts"), F.count("node").alias("sets"))
                .where("sets > 1").drop("sets"))
@@ -255,11 +254,11 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     group = ["gram", "low", "high"]
     families = connected_components(met.repartition(*group).sortWithinPartitions(*group, "node").mapInArrow(
         lambda batches: meetings(batches, percent), "a long, b long"))
-    members = families.join(classes.select("node", "n", "a", "b"), "node")
+    members = families.join(classes.select("node", F.col("first.id").alias("id"), "n", "a", "b"), "node")
     chunks = members.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("n") / CHUNK_NGRAMS, F.count("n") / CHUNK_SETS)).alias("chunks"))
     placed = members.join(chunks, "component").select(
-        F.col("node").alias("id"), "component", "a", "b", "chunks",
+        "id", "node", "component", "a", "b", "chunks",
         F.pmod(F.xxhash64("node"), "chunks").alias("chunk"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,44 +269,64 @@ def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
                 place = batch.slice(row, len(texts))
                 own = [identity(s) == (a, b) for s, a, b in zip(sets, place["a"].to_pylist(), place["b"].to_pylist())]
                 grams = pa.array([s.tobytes() for s in sets], pa.binary())
-                yield pa.record_batch([place["id"], place["component"], place["chunks"], place["chunk"], grams],
-                                      names=["id", "component", "chunks", "chunk", "grams"]).filter(pa.array(own))
+                yield pa.record_batch([place["node"], place["component"], place["chunks"], place["chunk"], grams],
+                                      names=["node", "component", "chunks", "chunk", "grams"]).filter(pa.array(own))
 
-    sets = docs.join(placed, "id").select("id", "text", "component", "chunks", "chunk", "a", "b").mapInArrow(
-        sets_of, "id long, component long, chunks long, chunk long, grams binary")
+    sets = docs.join(placed, "id").select("node", "text", "component", "chunks", "chunk", "a", "b").mapInArrow(
+        sets_of, "node long, component long, chunks long, chunk long, grams binary")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
-        "id", "component", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
+        "node", "component", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
         "chunk", "grams")
 
     def link(key: tuple, group: pa.Table) -> pa.Table:
-        ids, chunk = group["id"].to_numpy(), group["chunk"].to_numpy()
+        nodes, chunk = group["node"].to_numpy(), group["chunk"].to_numpy()
         sets = [np.frombuffer(g, np.uint64) for g in group["grams"].to_pylist()]
-        order = np.lexsort((ids, chunk))
+        order = np.lexsort((nodes, chunk))
         own = [sets[i] for i in order if chunk[i] == key[1].as_py()]
         others = [sets[i] for i in order if chunk[i] != key[1].as_py()]
-        ids = ids[order]
+        nodes = nodes[order]
         if key[1] == key[2] or (own and others):
             labels = components_within(own, others or None, weights, percent)
         else:
-            labels = np.arange(len(ids))
-        joined = labels != np.arange(len(ids))
-        return pa.table({"a": ids[joined], "b": ids[labels[joined]]})
+            labels = np.arange(len(nodes))
+        joined = labels != np.arange(len(nodes))
+        return pa.table({"a": nodes[joined], "b": nodes[labels[joined]]})
 
     links = pairs.groupBy("component", "low", "high").applyInArrow(link, "a long, b long")
-    linked = connected_components(links).withColumnRenamed("node", "id")
-    named = classes.select("a", "b", "n", F.col("node").alias("id")).join(linked, "id", "left").select(
-        "a", "b", "n", F.coalesce("component", "id").alias("component_id"))
-    return (described.select("id", "n", "a", "b").join(named, ["a", "b", "n"], "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+    linked = connected_components(links).join(classes.select("node", "first"), "node")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    linked = linked.join(leaders, "component").select("node", "leader")
+    named = classes.select("a", "b", "n", "node", "first").join(linked, "node", "left").select(
+        "a", "b", "n", F.coalesce("leader", "first").alias("leader"))
+    return (described.select("id", "hashed", "n", "a", "b").join(named, ["a", "b", "n"], "left")
+            .select("id", "hashed", "n", "leader"))
+
+
+def link_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """The component of each document under links of near-equal n-gram sets.
+
+    Two documents link when their sets of distinct word n-grams overlap in at least ``percent``
+    of their union. Words are runs without white space, A-Z folded. Returns ``id_col`` (long),
+    n_shingles and component_id, the least id reachable by links, one row for each row. A text of
+    fewer than n words is one n-gram; a null or empty one has none and links with nothing.
+    Different texts under one id do not link by it; a null id stays null and never names a
+    component that has others. Other columns are not read. ``percent`` is from 1 to 100.
+    """
+    return find_leaders(docs, n, percent, id_col, text_col).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("leader.id", "id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``docs`` with the document of least id of each component, all columns kept.
 
-    Documents without an id, and those that link with nothing, stay.
+    Documents without an id, and those that link with nothing, stay. If a component
+    has different texts under its least id, one of them stays; rows alike in id and text stay or go
+    together.
     """
-    found = link_near_copies(docs, n, percent, id_col, text_col)
-    gone = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    found = find_leaders(docs, n, percent, id_col, text_col)
+    gone = (found.where("id IS NOT NULL AND struct(id, hashed) <> leader")
+            .select(F.col("id").alias("_gone"), F.col("hashed").alias("_hashed")).distinct())
+    same = (docs[id_col].cast("long") == gone["_gone"]) & (F.xxhash64(docs[text_col]) == gone["_hashed"])
+    return docs.join(gone, same, "left_anti")

@@ -133,6 +133,22 @@ def test_near_copies_of_very_different_length(spark):
         ngram_join.link_near_copies(docs, 3, 0)
 
 
+def test_different_texts_under_one_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    near = lambda name: f"{text(name)} end"
+    rows = [(1, text("a")), (2, near("a")), (2, text("b")), (3, near("b")), (4, text("c")), (4, near("c")), (5, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    same(ngram_join.link_near_copies(docs), similar(rows, 5, 80))
+    kept = [tuple(r) for r in ngram_join.drop_near_copies(docs).collect()]
+    assert {(1, text("a")), (2, text("b")), (5, text("d"))} < set(kept)
+    assert sorted(i for i, _ in kept) == [1, 2, 4, 5]
+
+    rows = [(1, "one"), (2, "one"), (1, "two"), (3, None), (3, ""), (None, "two"), (None, "four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [(i, t or "") for i, t in exact_dedup.drop_copies(docs).collect()]
+    assert sorted(kept, key=repr) == sorted([(2, "one"), (1, "two"), (3, ""), (None, "four")], key=repr)
+
+
 def test_quality_measures(case):
     rows, docs = case
     found = quality.judge(docs)
