@@ -43,9 +43,10 @@ def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document, no shard holding more than 64 MiB of text."""
-    shards = sharding.assign_shards(documents(spark, root), SHARD_BYTES)
-    return shards.select("row.doc_id", "n_bytes", "depth", "shard")
+    """Write all documents to shards of at most 64 MiB of text, and list what the files hold."""
+    folder, docs = new_run_dir(spark, "shards"), documents(spark, root)
+    sharding.write_shards(docs, folder, SHARD_BYTES)
+    return sharding.read_shards(spark, folder, docs.schema).select("doc_id", "n_bytes", "depth", "shard")
 
 
 def write_token_records(spark: SparkSession, root: str) -> DataFrame:

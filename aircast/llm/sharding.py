@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 BITS = 62
 # Sizes are first taken for buckets so many bits finer than shards of equal size would need.
@@ -58,7 +59,9 @@ def assign_shards(docs: DataFrame, limit: int = 256 << 20, id_col: str = "doc_id
               .withColumns({"least": F.col("hashed"), "greatest": F.col("hashed")}))
     deep = split_depths(single, fine, BITS, limit)
     depth = F.coalesce("depth", "coarse", F.lit(0))
-    return (rows.withColumn("bucket", at).join(depths, "bucket", "left").join(deep, "hashed", "left")
+    # Both tables are small, some hundred rows a shard, and the texts need not move to meet them.
+    return (rows.withColumn("bucket", at).join(F.broadcast(depths), "bucket", "left")
+            .join(F.broadcast(deep), "hashed", "left")
             .select("row", "n_bytes", depth.alias("depth"),
                     F.substring(F.lpad(F.bin("hashed"), BITS, "0"), F.lit(1), depth).alias("shard")))
 
@@ -68,3 +71,12 @@ def write_shards(docs: DataFrame, folder: str, limit: int = 256 << 20, id_col: s
     """Write all columns of ``docs`` to a new Parquet ``folder``, one sub-folder a shard."""
     shards = assign_shards(docs, limit, id_col, text_col).select("row.*", F.concat(F.lit("b"), "shard").alias("_shard"))
     shards.repartition("_shard").write.partitionBy("_shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: StructType, text_col: str = "text") -> DataFrame:
+    """Rows of the shards in ``folder``, written from a table of ``schema``, with n_bytes, depth and shard."""
+    files = spark.read.schema(StructType([*schema.fields, StructField("_shard", StringType())])).parquet(folder)
+    shard = F.expr("substring(_shard, 2)")
+    n_bytes = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long")
+    return files.select(*[files[c] for c in schema.names], n_bytes.alias("n_bytes"),
+                        F.length(shard).alias("depth"), shard.alias("shard"))

@@ -8,7 +8,7 @@ from plain_versions import (byte_bpe, check_packing, copies, measures, records,
 from pyspark.sql import functions as F
 
 from aircast.llm import bpe, exact_dedup, ngram_join, packing, quality, sharding, token_counts as counting, url_rules
-from aircast.llm import records as record_files
+from aircast.llm import queries, records as record_files
 from aircast.llm import repeats as passages
 from aircast.llm.encoding import BYTE_LEVEL_PATTERN, tokenizer_spec
 from aircast.session import new_run_dir
@@ -94,6 +94,20 @@ def test_shards_fit_their_limit(case):
         assert not any(r.shard.startswith(shard) and r.shard != shard for r in found)
 
 
+def test_shards_are_written_and_read(spark, case):
+    rows, docs = case
+    folder = new_run_dir(spark, "shard-test")
+    sharding.write_shards(docs, f"{folder}/shards", limit=6000)
+    read = sharding.read_shards(spark, f"{folder}/shards", docs.schema)
+    same(read.select("doc_id", "text"), rows)
+    same(read.select("doc_id", "n_bytes", "depth", "shard"),
+         map(tuple, sharding.assign_shards(docs, limit=6000).select("row.doc_id", "n_bytes", "depth", "shard").collect()))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    listed = queries.shard_documents(spark, folder)
+    assert listed.count() == len(rows)
+    assert all("/_shard=b" in name for name in listed.inputFiles())
+
+
 def test_records_round_trip_and_shuffled_reads(spark, case):
     rows, docs = case
     folder = new_run_dir(spark, "record-test")
