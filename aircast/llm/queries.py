@@ -5,10 +5,13 @@ All take ``(spark, root)``, read whole tables and return a DataFrame.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aircast.llm import bpe, exact_dedup, ngram_join, packing, quality, records, repeats, sharding, url_rules
+from aircast.llm import (bpe, exact_dedup, merkle, mixing, ngram_join, packing, quality, records, repeats, resampling,
+                         sharding, url_rules)
 from aircast.llm.encoding import tokenizer_spec
 from aircast.llm.token_counts import count_tokens as count
 from aircast.session import new_run_dir
@@ -85,3 +88,30 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.judge(documents(spark, root)).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality.base_failed().alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of all documents whose words are most like those of the benchmark, by rank."""
+    return resampling.resample(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), percent=10)
+
+
+def mix_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document in a mix of one and a half times the corpus, weighted by source."""
+    return mixing.mix_sources(documents(spark, root), weights=[5, 2, 1], percent=150)[1]
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of all documents, and which rows of a copy it finds changed.
+
+    The copy is the table itself with every fifth text or so in lower case."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = documents(spark, root)
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lower).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle.row_digest([F.col(c) for c in fields]).alias("leaf"),
+                         merkle.row_digest([*map(F.col, fields[:-1]), text]).alias("received"))
+    proven = merkle.manifest(leaves, "doc_id", "source", "leaf").withColumn(
+        "folded_root", merkle.folded(F.col("received"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
