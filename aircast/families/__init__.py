@@ -1,8 +1,8 @@
 """Forecast families: small NumPy fits run per series inside Spark grouped maps.
 
 Each family has ``fit(y, horizon, ds) -> (yhat, state)`` over one series' observed
-values in date order, and ``predict(state, horizon) -> yhat`` that extends a stored
-state without refitting. Families are registered by name; callers may add their own
+values in date order and may have ``predict(state, horizon) -> yhat``, which extends a
+stored state without refitting. Families are registered by name; callers may add their own
 with :func:`register_family`.
 """
 
@@ -10,10 +10,7 @@ from aircast.families.registry import (
     Family,
     FAMILIES,
     BAKEOFF_FAMILIES,
-    get_family,
     register_family,
-    predict_from_state,
 )
 
-__all__ = ["Family", "FAMILIES", "BAKEOFF_FAMILIES", "get_family", "register_family",
-           "predict_from_state"]
+__all__ = ["Family", "FAMILIES", "BAKEOFF_FAMILIES", "register_family"]

@@ -3,7 +3,7 @@
 28 lagged values feed 64 ReLU units, dropout 0.1, 32 ReLU units and one linear
 output per forecast step. Trained with Adam (Kingma and Ba, 2015) on mean absolute
 error for 30 epochs in batches of 32, seeded, so a series always gets the same fit.
-The state is the frozen forecast, read at the days asked for.
+The forecast is all that is kept of a fit.
 """
 
 from __future__ import annotations
@@ -85,12 +85,5 @@ def fit(y: np.ndarray, horizon: int, ds=None, seed: int = SEED):
     last = y[-LAG:]
     yhat = np.maximum(last @ W1 + c1, 0) @ W2 + c2
     yhat = np.maximum(yhat, 0) @ W3 + c3
-    state = {"kind": "frozen", "family": "Keras", "forecast": yhat.tolist(),
-             "n_params": n_params(horizon), "n_train_samples": int(len(X))}
+    state = {"n_params": n_params(horizon), "n_train_samples": int(len(X))}
     return yhat, state
-
-
-def predict(state: dict, horizon: int) -> np.ndarray:
-    """The stored forecast over its own days; its last value holds for all later ones."""
-    stored = np.asarray(state["forecast"], dtype=float)
-    return np.interp(np.arange(horizon), np.arange(len(stored)), stored)

@@ -6,11 +6,4 @@ import numpy as np
 
 
 def fit(y: np.ndarray, horizon: int, ds=None, season: int = 7):
-    tail = np.asarray(y[-season:], dtype=float)
-    state = {"kind": "season", "family": "SeasonalNaive", "season": tail.tolist()}
-    return predict(state, horizon), state
-
-
-def predict(state: dict, horizon: int) -> np.ndarray:
-    tail = np.asarray(state["season"], dtype=float)
-    return np.resize(tail, horizon)
+    return np.resize(np.asarray(y[-season:], dtype=float), horizon), None

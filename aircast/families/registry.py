@@ -13,13 +13,15 @@ from aircast.families.clean import hampel
 
 @dataclass(frozen=True)
 class Family:
-    """A forecast family: ``fit(y, horizon, ds) -> (yhat, state)``, ``predict(state, h)``,
-    the fewest observations it accepts, and whether spikes are cleaned before fitting."""
+    """A forecast family: ``raw_fit(y, horizon, ds) -> (yhat, state)``, ``predict(state, horizon)``,
+    the fewest observations it accepts, and whether spikes are cleaned before fitting.
+
+    The state must be JSON. A family without ``predict`` is stored by its forecast alone."""
 
     name: str
     raw_fit: Callable
-    predict: Callable
-    min_obs: int
+    predict: Callable | None = None
+    min_obs: int = 1
     clean: bool = True
 
     def fit(self, y, horizon, ds=None):
@@ -35,35 +37,11 @@ def register_family(family: Family) -> Family:
     return family
 
 
-def get_family(name: str) -> Family:
-    try:
-        return FAMILIES[name]
-    except KeyError:
-        raise ValueError(f"unknown forecast family: {name!r}") from None
-
-
-register_family(Family("SeasonalNaive", naive.fit, naive.predict, 7, clean=False))
-register_family(Family("Prophet", additive.fit, additive.predict, 14))
+register_family(Family("SeasonalNaive", naive.fit, None, 1, clean=False))
+register_family(Family("Prophet", additive.fit, None, 14))
 register_family(Family("AutoARIMA", arima.fit, arima.predict, 30))
 register_family(Family("AutoETS", ets.fit, ets.predict, 14))
-register_family(Family("Keras", mlp.fit, mlp.predict, mlp.LAG + 1))
+register_family(Family("Keras", mlp.fit, None, mlp.LAG + 1))
 
 # Families of the scheduled bake-off, in roster order.
 BAKEOFF_FAMILIES = ("SeasonalNaive", "Prophet", "AutoARIMA", "AutoETS", "Keras")
-
-# How a stored state extends to a new horizon, by its kind.
-_STATE_PREDICTORS = {
-    "season": naive.predict,
-    "frozen": mlp.predict,
-    "additive": additive.predict,
-    "arima": arima.predict,
-    "ets": ets.predict,
-}
-
-
-def predict_from_state(state: dict, horizon: int) -> np.ndarray:
-    """Forecast ``horizon`` steps from a stored state without refitting."""
-    kind = state.get("kind")
-    if kind not in _STATE_PREDICTORS:
-        raise ValueError(f"unknown model state kind: {kind!r}")
-    return _STATE_PREDICTORS[kind](state, horizon)

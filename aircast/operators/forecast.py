@@ -1,29 +1,18 @@
-"""Forecasting as Spark jobs: seasonal naive in SQL, other families in grouped maps.
+"""Seasonal-naive forecasts in SQL, and scores and champions of backtested families.
 
-The seasonal-naive rule needs no Python: the last ``season`` observations of each
-series become a short array and the steps index into it. Every other family runs
-inside ``applyInPandas`` grouped by (series, family), so each fit is one task-local
-NumPy call on one series, spread over the cluster, and a failure stays in its group.
+The last ``season`` observations of each series become a short array and the steps index into
+it. Fits of other families are in ``fitting``.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aircast.functions.daqi import daqi_struct
-from aircast.session import ship_package
-from aircast.sources.sinks import stage
-from aircast.operators.series import KEYS, last_n, observed
-
-FIT_SCHEMA = ("ward_id string, model string, origin date, n_train int, horizon int, "
-              "yhat array<double>, state string, error string")
-MAX_ERROR_CHARS = 500
+from aircast.operators.series import KEYS, last_n
 
 
 def season_arrays(ts: DataFrame, season: int = 7, value: str = "y",
@@ -37,13 +26,16 @@ def season_arrays(ts: DataFrame, season: int = 7, value: str = "y",
 
 
 def seasonal_naive(ts: DataFrame, horizon: int = 7, season: int = 7, value: str = "y",
-                   keys: Sequence[str] = KEYS) -> DataFrame:
-    """``horizon`` daily forecasts per series from the last day + 1, banded on the DAQI."""
+                   keys: Sequence[str] = KEYS, first_day: str | None = None) -> DataFrame:
+    """``horizon`` daily forecasts per series, banded on the DAQI.
+
+    They begin on ``first_day``, however old a series is, or on the day after its last one."""
     s = season_arrays(ts, season, value, keys)
     steps = s.select(*keys, "_last", "_k", "_season",
                      F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     yhat = F.element_at("_season", F.pmod(F.col("step") - 1, F.col("_k")) + 1)
-    return steps.select(*keys, F.date_add("_last", F.col("step")).alias("ds"),
+    before = F.col("_last") if first_day is None else F.date_sub(F.to_date(F.lit(first_day)), 1)
+    return steps.select(*keys, F.date_add(before, F.col("step")).alias("ds"),
                         F.col("step").cast("int").alias("step"), yhat.alias("yhat_pm25"),
                         F.lit("SeasonalNaive").alias("model"),
                         daqi_struct(yhat).alias("daqi"))
@@ -65,156 +57,12 @@ def score(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.avg(err).alias("mae"), F.count(F.lit(1)).cast("int").alias("n_test"))
 
 
-def naive_backtest(split: DataFrame, season: int = 7) -> DataFrame:
-    """Seasonal-naive backtest per ward over the holdout of ``holdout_split``."""
-    obs = observed(split)
-    train, test = obs.filter("is_train"), obs.filter("NOT is_train")
-    seasons = season_arrays(train, season)
-    n_train = train.groupBy("ward_id").agg(F.count(F.lit(1)).cast("int").alias("n_train"))
-    tests = test.groupBy("ward_id").agg(F.count(F.lit(1)).cast("int").alias("n_test"),
-                                        F.max("ds").alias("_last_test"))
-    step = F.datediff("ds", "_last")
-    paired = (test.join(seasons.filter(F.col("_k") >= season), "ward_id")
-              .select("ward_id", "y",
-                      F.element_at("_season", F.pmod(step - 1, F.col("_k")) + 1).alias("yhat")))
-    scores = score(paired, ["ward_id"]).drop("n_test")
-    wards = n_train.join(tests, "ward_id", "full_outer")
-    out = (wards.join(seasons.select("ward_id", "_last"), "ward_id", "left")
-           .join(scores, "ward_id", "left"))
-    n_tr = F.coalesce(F.col("n_train"), F.lit(0))
-    n_te = F.coalesce(F.col("n_test"), F.lit(0))
-    failed = (n_tr < season) | (n_te == 0)
-    reason = (F.when(n_tr < season, F.format_string(
-        "too few training rows: %d, need %d", n_tr, F.lit(season)))
-        .when(n_te == 0, F.lit("no holdout rows")))
-    inf = F.lit(float("inf"))
-    return out.select(
-        "ward_id", F.lit("SeasonalNaive").alias("model"),
-        F.when(failed, inf).otherwise(F.col("smape")).alias("smape_backtest"),
-        F.when(failed, inf).otherwise(F.col("mae")).alias("mae_backtest"),
-        F.when(failed, F.lit(0)).otherwise(F.datediff("_last_test", "_last")).cast("int")
-        .alias("horizon"),
-        n_tr.cast("int").alias("n_train"), n_te.cast("int").alias("n_test"),
-        F.when(failed, reason).alias("error"))
-
-
 def finite_or_inf(c):
     """NULL, NaN and infinite errors all become +Infinity."""
     return F.when(c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")),
                   F.lit(float("inf"))).otherwise(c)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write an expensive result (a grouped fit) once to the shared folder and read it
-    back, so neither a second consumer nor a lost executor refits."""
-    return stage(df, name)
-
-
-# ---------------------------------------------------------------- grouped fits
-
-def _fit_group(horizon: int | None):
-    """Grouped-map body: fit one family on one series.
-
-    With ``horizon`` None the group carries ``is_train``: fit on the training rows
-    and forecast through the series' last holdout day (the backtest). Otherwise fit
-    on every row and forecast ``horizon`` days.
-    """
-    from aircast.families import FAMILIES
-    from aircast.families.threads import single_thread_blas
-
-    # Sent with the tasks, so that families registered by the caller are known to executors.
-    known = dict(FAMILIES)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        single_thread_blas()
-        pdf = pdf.sort_values("ds", kind="mergesort")
-        ward, model = pdf["ward_id"].iloc[0], pdf["model"].iloc[0]
-        if horizon is None:
-            train, test = pdf[pdf["is_train"]], pdf[~pdf["is_train"]]
-        else:
-            train, test = pdf, None
-        origin = train["ds"].iloc[-1] if len(train) else None
-        h = horizon
-        if h is None:
-            h = int((test["ds"].iloc[-1] - origin).days) if (len(test) and origin is not None) else 0
-        row = {"ward_id": ward, "model": model, "origin": origin, "n_train": len(train),
-               "horizon": 0, "yhat": None, "state": None, "error": None}
-        try:
-            if model not in known:
-                raise ValueError(f"unknown forecast family: {model!r}")
-            family = known[model]
-            if len(train) < family.min_obs:
-                raise ValueError(f"too few training rows: {len(train)}, need {family.min_obs}")
-            if h <= 0:
-                raise ValueError("no holdout rows")
-            y = train["y"].to_numpy(dtype=float)
-            ds = pd.to_datetime(train["ds"]).to_numpy().astype("datetime64[D]")
-            yhat, state = family.fit(y, h, ds)
-            yhat = np.asarray(yhat, dtype=float)
-            if len(yhat) != h or not np.all(np.isfinite(yhat)):
-                raise ValueError("forecast is not finite")
-            row.update(horizon=h, yhat=yhat.tolist(), state=json.dumps(state))
-        except Exception as exc:
-            row["error"] = f"{type(exc).__name__}: {exc}"[:MAX_ERROR_CHARS]
-        return pd.DataFrame([row])
-
-    return run
-
-
-def fit_families(rows: DataFrame, horizon: int | None, partitions: int | None = None) -> DataFrame:
-    """Run one grouped fit per (ward_id, model) of ``rows``.
-
-    ``rows`` holds ``ward_id, model, ds, y`` (plus ``is_train`` for backtests). The
-    explicit repartition keeps adaptive execution from folding many small but
-    CPU-heavy groups into one task; the grouped map then reuses that partitioning.
-    """
-    spark = rows.sparkSession
-    ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = ["ward_id", "model", "ds", "y"] + (["is_train"] if horizon is None else [])
-    return (rows.select(*cols).repartition(n, "ward_id", "model")
-            .groupBy("ward_id", "model").applyInPandas(_fit_group(horizon), FIT_SCHEMA))
-
-
-def explode_forecasts(fits: DataFrame) -> DataFrame:
-    """One row per forecast step: ``ds = origin + step``."""
-    return fits.select("ward_id", "model", "origin",
-                       F.posexplode("yhat").alias("_i", "yhat")).select(
-        "ward_id", "model", F.date_add("origin", F.col("_i") + 1).alias("ds"),
-        (F.col("_i") + 1).cast("int").alias("step"), "yhat")
-
-
-def backtest_families(split: DataFrame, families: Sequence[str],
-                      partitions: int | None = None) -> DataFrame:
-    """Backtest Python families per ward: errors, horizon, counts and any error text."""
-    obs = observed(split)
-    rows = obs.withColumn("model", F.explode(F.array(*[F.lit(f) for f in families])))
-    fits = materialize(fit_families(rows, None, partitions), "backtest-fits")
-    preds = explode_forecasts(fits)
-    test = obs.filter("NOT is_train").select("ward_id", "ds", "y")
-    paired = preds.join(test, ["ward_id", "ds"])
-    scores = score(paired, ["ward_id", "model"])
-    out = fits.join(scores, ["ward_id", "model"], "left")
-    failed = F.col("error").isNotNull()
-    inf = F.lit(float("inf"))
-    return out.select(
-        "ward_id", "model",
-        F.when(failed, inf).otherwise(finite_or_inf(F.col("smape"))).alias("smape_backtest"),
-        F.when(failed, inf).otherwise(finite_or_inf(F.col("mae"))).alias("mae_backtest"),
-        "horizon", "n_train", F.coalesce("n_test", F.lit(0)).cast("int").alias("n_test"),
-        "error", "state")
-
-
-def error_by_step(split: DataFrame, families, partitions: int | None = None) -> DataFrame:
-    """Backtest errors per family and forecast step (days ahead of the last training day)."""
-    obs = observed(split)
-    rows = obs.withColumn("model", F.explode(F.array(*[F.lit(f) for f in families])))
-    fits = materialize(fit_families(rows, None, partitions), "step-fits")
-    paired = (explode_forecasts(fits.filter(F.col("error").isNull()))
-              .join(obs.filter("NOT is_train").select("ward_id", "ds", "y"), ["ward_id", "ds"]))
-    return score(paired, ["model", "step"]).withColumnRenamed("n_test", "n_pairs")
-
-
 def select_champions(bakeoff: DataFrame, keys: Sequence[str] = KEYS,
                      metric: str = "smape_backtest") -> DataFrame:
     """Lowest error per series, ties by family name; flags series where every fit failed."""
@@ -222,33 +70,3 @@ def select_champions(bakeoff: DataFrame, keys: Sequence[str] = KEYS,
     all_failed = F.min(finite_or_inf(F.col(metric))).over(Window.partitionBy(*keys)) == float("inf")
     return (bakeoff.withColumn("all_failed", all_failed)
             .withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn"))
-
-
-def leaderboard(bakeoff: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Every family per series, best first."""
-    return bakeoff.orderBy(*keys, finite_or_inf(F.col("smape_backtest")), "model")
-
-
-def forecast_states(states: DataFrame, horizon: int) -> DataFrame:
-    """Forecast ``horizon`` days from stored states (``ward_id, model, origin, state``)."""
-    from aircast.families import predict_from_state
-
-    schema = "ward_id string, model string, origin date, yhat array<double>, error string"
-
-    def run(batches):
-        from aircast.families.threads import single_thread_blas
-
-        single_thread_blas()
-        for pdf in batches:
-            out = []
-            for ward, model, origin, state in pdf[["ward_id", "model", "origin", "state"]].itertuples(index=False):
-                try:
-                    yhat = predict_from_state(json.loads(state), horizon).tolist()
-                    out.append((ward, model, origin, yhat, None))
-                except Exception as exc:
-                    out.append((ward, model, origin, None,
-                                f"{type(exc).__name__}: {exc}"[:MAX_ERROR_CHARS]))
-            yield pd.DataFrame(out, columns=["ward_id", "model", "origin", "yhat", "error"])
-
-    ship_package(states.sparkSession)
-    return states.select("ward_id", "model", "origin", "state").mapInPandas(run, schema)

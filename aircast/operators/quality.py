@@ -55,15 +55,6 @@ def expect(df: DataFrame, rules: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     return df, df.agg(F.count(F.lit(1)).alias("rows"), *failure_counts(rules))
 
 
-def observe_rules(df: DataFrame, name: str, rules: dict[str, str]):
-    """Attach rule counters to a streaming or batch frame; read them from the
-    query's progress (streams) or the Observation (batch) once an action runs."""
-    from pyspark.sql import Observation
-
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"), *failure_counts(rules)), obs
-
-
 def type_readings(landed: DataFrame) -> DataFrame:
     """Typed readings: ids as written, strict date, plain-decimal doubles, lineage kept."""
     return landed.select(

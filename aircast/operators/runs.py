@@ -125,9 +125,11 @@ def roster_review(runs: DataFrame, versions: DataFrame, as_of) -> DataFrame:
 
 
 def backtest_run_records(scores: DataFrame, as_of, owner: str, branch: str, commit: str,
-                         token: str, backtest_days: int = 28, purpose: str = "bakeoff") -> DataFrame:
-    """Run records of backtest scores: tags, parameters, metrics and any error."""
-    run_id = F.substring(F.sha2(F.concat_ws("|", F.col("ward_id"), F.col("model"), F.lit(str(as_of)),
+                         token: str | None = None, backtest_days: int = 28, purpose: str = "bakeoff") -> DataFrame:
+    """Run records of backtest scores: tags, parameters, metrics and any error.
+
+    With ``token``, which tells one run of the job from another, run ids are made; else the scores have them."""
+    run_id = F.col("run_id") if token is None else F.substring(F.sha2(F.concat_ws("|", F.col("ward_id"), F.col("model"), F.lit(str(as_of)),
                                             F.lit(token)), 256), 1, 32)
     return scores.select(
         run_id.alias("run_id"), F.concat(F.col("ward_id"), F.lit("__"), F.col("model")).alias("run_name"),

@@ -28,7 +28,7 @@ def ingest_subscriptions_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the gold active-subscriptions table (overwritten each run)."""
-    return refresh(_active(spark, root), "gold-active", "gold_active_subscriptions")
+    return refresh(_active(spark, root), "gold_active_subscriptions")
 
 
 def subscription_health(spark: SparkSession, root: str) -> DataFrame:

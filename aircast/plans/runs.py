@@ -13,32 +13,15 @@ def search_runs(spark: SparkSession, root: str, limit: int = 200, **tags: str) -
     return runs.search_runs(table(spark, root, "model_runs"), limit, **(tags or {"model": "Prophet"}))
 
 
-def archive_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Runs older than six months before the run moment."""
-    old, _kept = runs.split_old_runs(table(spark, root, "model_runs"), as_of(spark), 6)
-    return old
-
-
 def champions_from_latest_runs(spark: SparkSession, root: str) -> DataFrame:
     """Champion per ward from its latest bake-off, written to the champion snapshot table."""
-    return refresh(runs.champions_from_runs(table(spark, root, "model_runs")), "champions",
-                   "gold_ward_champion")
+    return refresh(runs.champions_from_runs(table(spark, root, "model_runs")), "gold_ward_champion")
 
 
 def bakeoff_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return runs.bakeoff_leaderboard(table(spark, root, "model_runs"))
 
 
-def champion_registrations(spark: SparkSession, root: str) -> DataFrame:
-    """The version rows registering each ward's new champion."""
-    return runs.register_champions(champions_from_latest_runs(spark, root),
-                                   table(spark, root, "model_versions"), as_of(spark))
-
-
-def frozen_champions(spark: SparkSession, root: str) -> DataFrame:
-    return runs.current_champions(table(spark, root, "model_versions"), as_of(spark))
-
-
 def roster_review(spark: SparkSession, root: str) -> DataFrame:
     return runs.roster_review(table(spark, root, "model_runs"),
                               table(spark, root, "model_versions"), as_of(spark))

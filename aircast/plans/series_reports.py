@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aircast.functions.daqi import band_from_scale
-from aircast.operators import alerts, feeds, forecast, series
+from aircast.operators import alerts, feeds, fitting, forecast, series
 from aircast.plans.common import (
     active_subscriptions,
     as_of,
@@ -24,7 +24,7 @@ def silver_readings_table(spark: SparkSession, root: str) -> DataFrame:
 
 def ward_daily_series(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the gold series table (overwritten, rows ordered by ward and day)."""
-    return refresh(series.ordered_series(ward_series(spark, root)), "gold-series", "gold_ward_daily_ts")
+    return refresh(series.ordered_series(ward_series(spark, root)), "gold_ward_daily_ts")
 
 
 def _naive(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def _naive(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day seasonal-naive forecast per ward, written to the forecast table."""
-    return refresh(series.ordered_series(_naive(spark, root)), "naive-forecast", "gold_ward_forecast")
+    return refresh(series.ordered_series(_naive(spark, root)), "gold_ward_forecast")
 
 
 def forecast_breaches(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,8 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holdout_naive_scores(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.naive_backtest(holdout_split(spark, root))
+    """Backtest of the seasonal-naive forecast per ward, in one pass over the split series."""
+    return fitting.score_fits(fitting.naive_fits(fitting.pack_series(holdout_split(spark, root))))
 
 
 def lag_training_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,32 +48,13 @@ def build_session(master: str | None = None, app_name: str = "aircast",
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable on executors started outside this source tree.
 
-    The zip goes to the shared folder; on clusters whose shared folder is not a
-    mounted path, install the package on the executors or pass it with --py-files.
-    """
-    import zipfile
-
+    Spark sends the zip from the driver to every executor, so no shared folder is needed."""
     flag = "aircast.shipped"
     if spark.conf.get(flag, "false") == "true":
         return
-    try:
-        target = new_run_dir(spark, "package")
-    except RuntimeError:
-        return
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    if "://" in target:
-        return
-    os.makedirs(target, exist_ok=True)
-    root = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(target, "aircast.zip")
-    with zipfile.ZipFile(out, "w") as zf:
-        for folder, _dirs, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(out)
+    source = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(dir=spark.sparkContext._temp_dir), "aircast")
+    spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(source), os.path.basename(source)))
     spark.conf.set(flag, "true")
 
 

@@ -4,11 +4,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from aircast.families import FAMILIES, predict_from_state
+from aircast.families import FAMILIES
 from aircast.families.mlp import n_params
-from aircast.operators import forecast
+from aircast.operators import fitting
 
 DAYS = np.datetime64("2025-01-01") + np.arange(200)
 
@@ -39,24 +38,26 @@ def test_trend_beats_naive(name):
     assert np.mean(np.abs(yhat - truth)) < np.mean(np.abs(naive - truth))
 
 
-@pytest.mark.parametrize("name", list(FAMILIES))
+@pytest.mark.parametrize("name", [n for n, f in FAMILIES.items() if f.predict])
 def test_state_extends_the_fit(name):
     rng = np.random.default_rng(2)
     y = 30 + 5 * np.sin(np.arange(200) * 2 * np.pi / 7) + rng.normal(0, 1, 200)
     yhat, state = FAMILIES[name].fit(y, 7, DAYS)
-    longer = predict_from_state(state, 12)
+    longer = FAMILIES[name].predict(state, 12)
     assert len(longer) == 12 and np.allclose(longer[:7], yhat)
 
 
-def test_frozen_forecast_cut_and_pad():
-    state = {"kind": "frozen", "forecast": [1.0, 2.0, 3.0]}
-    assert predict_from_state(state, 5).tolist() == [1, 2, 3, 3, 3]
-    assert predict_from_state(state, 2).tolist() == [1, 2]
-
-
-def test_unknown_state_kind_raises():
-    with pytest.raises(ValueError):
-        predict_from_state({"kind": "tbats"}, 3)
+def test_stored_seasons_repeat_and_frozen_forecasts_go_on(spark):
+    day = dt.date(2025, 1, 31)
+    states = spark.createDataFrame(
+        [("a", "SeasonalNaive", day, 3, [1.0, 2.0, 3.0], None, None, None),
+         ("b", "Prophet", day, 9, None, [4.0, 5.0], None, None),
+         ("c", "Keras", day, 9, None, None, None, "failed")],
+        "ward_id string, family string, origin date, n_train int, train_tail array<double>, "
+        "frozen_forecast array<double>, fitted string, error string")
+    found = fitting.forecast_states(states, 5).orderBy("ward_id", "ds").collect()
+    assert [r.yhat for r in found] == [1, 2, 3, 1, 2, 4, 5, 5, 5, 5]
+    assert found[0].ds == dt.date(2025, 2, 1)
 
 
 def test_network_size():
@@ -74,8 +75,7 @@ def test_grouped_fits_ignore_row_order_and_other_series(spark):
     fams = ["AutoETS", "AutoARIMA", "Prophet"]
 
     def fits(df, parts):
-        df = df.withColumn("model", F.explode(F.array(*[F.lit(f) for f in fams])))
-        out = forecast.fit_families(df, 7, parts).collect()
+        out = fitting.fit_series(fitting.with_models(fitting.pack_series(df, 7, parts), fams)).collect()
         return {(r.ward_id, r.model): (tuple(np.round(r.yhat, 6)) if r.yhat else None, r.error) for r in out}
 
     a = fits(base, 4)

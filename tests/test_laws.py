@@ -57,12 +57,12 @@ def test_send_batches_laws(spark, sf001):
 
 def test_record_alerts_twice_appends_nothing(spark, sf001):
     path = f"{new_run_dir(spark, 'law-ledger')}/alert_ledger"
-    table(spark, sf001, "alert_ledger").write.parquet(path)
+    landed = table(spark, sf001, "alert_ledger")
     new = series_reports.naive_alerts_next_week(spark, sf001)
-    first = jobs.record_alerts(new, path, "2026-01-01 12:00:00").count()
-    again = jobs.record_alerts(new, path, "2026-01-01 12:05:00").count()
+    first = jobs.record_alerts(new, path, "2026-01-01 12:00:00", landed).count()
+    again = jobs.record_alerts(new, path, "2026-01-01 12:05:00", landed).count()
     assert first > 0 and again == 0
-    assert spark.read.parquet(path).count() == table(spark, sf001, "alert_ledger").count() + first
+    assert sinks.read_standing(spark, path, landed.schema, landed).count() == landed.count() + first
 
 
 def test_register_twice_adds_nothing(spark, sf001):
@@ -86,7 +86,7 @@ def test_archive_split_keeps_every_run_once(spark, sf001):
 
 def test_bakeoff_scores_every_family_and_keeps_naive_exact(spark, sf001):
     ts = ward_series(spark, sf001)
-    bk = sinks.stage(jobs.bakeoff(ts, run_at="2026-01-01 12:00:00").drop("state"), "law-bakeoff")
+    bk = sinks.stage(jobs.bakeoff(jobs.holdout_fits(ts), "2026-01-01 12:00:00"), "law-bakeoff")
     wards = ts.select("ward_id").distinct().count()
     assert bk.count() == wards * len(BAKEOFF_FAMILIES)
     naive = {r.ward_id: r for r in series_reports.holdout_naive_scores(spark, sf001).collect()}
@@ -102,14 +102,13 @@ def test_bakeoff_scores_every_family_and_keeps_naive_exact(spark, sf001):
     assert champs.join(best, "ward_id").filter(F.col("smape_backtest") != F.col("m")).count() == 0
 
 
-def test_champion_forecast_covers_every_champion_ward(spark, sf001):
-    fc = jobs.champion_forecast(spark, sf001)
-    champs = run_ops.champions_from_runs(table(spark, sf001, "model_runs"))
-    with_series = champs.join(ward_series(spark, sf001).filter("y IS NOT NULL").select("ward_id").distinct(),
-                              "ward_id")
+@pytest.mark.parametrize("job", [jobs.additive_forecast, jobs.auto_arima_forecast, jobs.auto_ets_forecast,
+                                 jobs.lag_mlp_forecast, jobs.champion_forecast])
+def test_every_ward_with_a_reading_is_forecast(spark, sf001, job):
+    fc = sinks.stage(job(spark, sf001), "law-forecast")
     per = fc.groupBy("ward_id").count()
     assert per.filter("count != 7").count() == 0
-    assert per.count() == with_series.count()
+    assert per.count() == ward_series(spark, sf001).filter("y IS NOT NULL").select("ward_id").distinct().count()
     assert fc.filter(F.isnan("yhat_pm25") | F.col("yhat_pm25").isNull()).count() == 0
 
 
@@ -120,10 +119,8 @@ def test_forecast_from_state_extends_beyond_the_fitted_horizon(spark, sf001):
 
 def test_scoring_twice_records_nothing_new(spark, sf001):
     t = jobs.Tables(new_run_dir(spark, "law-score"))
-    table(spark, sf001, "alert_ledger").write.parquet(t.alert_ledger)
     champs = run_ops.champions_from_runs(table(spark, sf001, "model_runs"))
-    args = (ward_series(spark, sf001), champs, alerting.active_subscriptions(spark, sf001),
-            table(spark, sf001, "delivery_receipts"))
+    args = (sf001, ward_series(spark, sf001), champs, alerting.active_subscriptions(spark, sf001))
     first = jobs.score_and_alert_into(spark, *args, t, "2026-01-01 12:00:00").count()
     again = jobs.score_and_alert_into(spark, *args, t, "2026-01-01 12:00:00").count()
     assert first > 0 and again == 0
@@ -162,10 +159,11 @@ def test_daily_run_passes_data_through_tables(spark, sf001):
     n_new = new.count()
     assert n_new > 0 and new.select("alert_key").distinct().count() == n_new
     assert new.join(table(spark, sf001, "alert_ledger"), "alert_key", "left_semi").count() == 0
-    assert_same(spark.read.parquet(t.gold_ward_daily_ts), duck(sf001), q.WARD_DAILY_SERIES_SQL)
-    champs = spark.read.parquet(t.ward_champion)
+    assert_same(sinks.read_current(spark, t.gold_ward_daily_ts), duck(sf001), q.WARD_DAILY_SERIES_SQL)
+    champs = sinks.read_current(spark, t.ward_champion)
     assert champs.count() == champs.select("ward_id").distinct().count()
-    assert spark.read.parquet(t.alert_ledger).count() == table(spark, sf001, "alert_ledger").count() + n_new
+    landed = table(spark, sf001, "alert_ledger")
+    assert sinks.read_standing(spark, t.alert_ledger, landed.schema, landed).count() == landed.count() + n_new
     # The same day again: the streams find nothing new and no alert is recorded twice.
     again = jobs.daily_run(spark, sf001, families=("SeasonalNaive", "AutoETS"), tables_dir=base)
     assert again.count() == 0

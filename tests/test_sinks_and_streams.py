@@ -65,7 +65,7 @@ def test_insert_once_per_key(spark):
     assert sinks.insert_new(batch, target).count() == 0
     changed = alerts.stamp(ledger_rows(spark, [("S1", 6)]), "2026-01-01 13:00:00")
     assert sinks.insert_new(changed, target).count() == 1
-    assert spark.read.parquet(target).count() == 3
+    assert sinks.read_standing(spark, target, batch.schema).count() == 3
 
 
 def test_audit_append_by_name_keeps_everything(spark):
@@ -89,7 +89,7 @@ def test_dispatch_sends_each_key_once(spark, tmp_path):
     log = f"{run}/send_log"
 
     def payloads():
-        return alerts.build_payloads(alerts.due_alerts(ledger, receipts, dispatch.send_log_frame(spark, log),
+        return alerts.build_payloads(alerts.due_alerts(ledger, receipts, dispatch.accepted(spark, log),
                                                        "2026-01-01 12:00:00"))
 
     dry = dispatch.dispatch(payloads(), sender, log, dry_run=True)
@@ -99,7 +99,7 @@ def test_dispatch_sends_each_key_once(spark, tmp_path):
     posted = [json.load(open(tmp_path / "posted" / f))["alerts"] for f in os.listdir(tmp_path / "posted")]
     assert sorted(len(b) for b in posted) == [9, 60, 60]
     assert all(a["to"].startswith("+44") and "daqi" in a for b in posted for a in b)
-    assert "to" not in spark.read.parquet(log).columns
+    assert "to" not in dispatch.outcomes(spark, log).columns
     assert payloads().count() == 0
 
 
@@ -129,7 +129,7 @@ def test_receipt_minute_counts_survive_restart(spark):
 
 
 def test_csv_landing_resolves_schema_once_and_ingests(spark, tmp_path):
-    from aircast.sources.landing import landed_readings_from_csv, resolve_schema
+    from aircast.sources.landing import resolve_schema, stream_feed
 
     run = new_run_dir(spark, "test-csv")
     landing = tmp_path / "landing"
@@ -145,7 +145,7 @@ def test_csv_landing_resolves_schema_once_and_ingests(spark, tmp_path):
     schema = resolve_schema(spark, glob, f"{run}/schema")
     assert [f.name for f in schema.fields][:3] == ["ward_id", "ward_name", "reading_date"]
     assert resolve_schema(spark, glob, f"{run}/schema") == schema
-    stream = landed_readings_from_csv(spark, glob, f"{run}/schema")
+    stream = stream_feed(spark, glob, "ward_readings", f"{run}/schema")
     q = ingest.start_readings_ingest(stream, f"{run}/silver", f"{run}/ck")
     q.awaitTermination()
     rows = ingest.read_silver_readings(spark, f"{run}/silver").collect()
