@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aircast.families import BAKEOFF_FAMILIES
 from aircast.functions.daqi import daqi_struct
-from aircast.operators import alerts, dispatch as dispatch_ops, fitting, forecast, runs, series
+from aircast.operators import alerts, dispatch as dispatch_ops, fitting, forecast, runs, series, shared_model
 from aircast.plans.common import Tables, active_subscriptions, as_of, job_tables, prepare, standing, table, ward_series
 from aircast.plans.ingest import ingest_feeds
 from aircast.plans.series_reports import naive_alerts_next_week
@@ -117,6 +117,14 @@ def series_fit_throughput(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(found, "family string, series long, seconds double, series_per_second double")
 
 
+def global_ward_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Fit one linear model on all wards' plausible readings, store its weights, and forecast every ward."""
+    t = job_tables(spark, "shared-model")
+    ts = staged_series(spark, root).where("y BETWEEN 0 AND 500")
+    weights = sinks.write_snapshot(shared_model.fit_weights(ts), t.shared_weights)
+    return sinks.write_snapshot(series.ordered_series(shared_model.forecast_with_weights(ts, weights)), t.gold_ward_forecast)
+
+
 # ------------------------------------------------------------------ champions and states
 
 def fit_by_ward(ts: DataFrame, models: DataFrame, key, horizon: int = 7) -> DataFrame:

@@ -36,6 +36,8 @@ SCHEMAS = {
     "delivery_receipts": _schema(
         ("audit_id", S), ("alert_key", S), ("message_id", S), ("delivery_status", S),
         ("delivery_ts", TS), ("latency_ms", I), ("failure_reason", S), ("sent_at", TS)),
+    "send_log": _schema(
+        ("run_id", S), ("alert_key", S), ("dry_run", T.BooleanType()), ("action", S), ("reason", S), ("logged_at", TS)),
     "model_runs": _schema(
         ("run_id", S), ("run_name", S), ("start_time", TS), ("model", S), ("ward_id", S),
         ("run_owner", S), ("branch", S), ("git_commit", S), ("run_purpose", S), ("error", S),

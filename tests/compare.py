@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("ward_readings", "resident_feed", "subscription_feed", "alert_ledger",
-          "delivery_receipts", "model_runs", "model_versions", "band_scale")
+          "delivery_receipts", "model_runs", "model_versions", "band_scale", "send_log")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
