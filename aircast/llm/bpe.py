@@ -1,8 +1,10 @@
 """Byte-level BPE over a whole corpus, encoding each distinct word once.
 
-Texts are exploded to words with positions, block by block: the distinct words of a block go to
-the task that encodes their part of the vocabulary, and their ids come back to the block, which
-puts them in order. Rows carry many words at a time, packed, so that the shuffles stay small.
+Texts are exploded to words with positions, block by block. The distinct words of all blocks go to
+the task that has their part of the vocabulary, which encodes each once, and the ids come back to
+the blocks, where they are put in order. The positions do not pass through the vocabulary: the
+texts are split a second time for them. Rows carry many words at a time, packed, so that the
+shuffles stay small.
 """
 
 from __future__ import annotations
@@ -17,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aircast.llm.encoding import (BYTE_LEVEL_PATTERN, gather, has_double_spaces, split_at_spaces,
                                   split_with_care, text_blocks)
 
-CACHE_WORDS = 500_000
+# Words that a task of the vocabulary remembers; with more in its part, some are encoded again.
+KNOWN_WORDS = 1_000_000
 
 
 def rank_table(name: str, folder: str | None = None) -> str:
@@ -43,11 +46,6 @@ def encoding(ranks: str) -> tiktoken.Encoding:
                              special_tokens={})
 
 
-@lru_cache(maxsize=2)
-def word_cache(ranks: str) -> dict[str, bytes]:
-    return {}
-
-
 @lru_cache(maxsize=2)
 def token_table(ranks: str) -> pa.Array:
     """Bytes of each token, by rank."""
@@ -70,6 +68,14 @@ def unpack(data: bytes) -> np.ndarray:
     return planes.reshape(4, n).T.copy().view("<u4").reshape(-1)
 
 
+def pack_text(text: bytes) -> bytes:
+    return len(text).to_bytes(8, "little") + pa.compress(text, "zstd", asbytes=True)
+
+
+def unpack_text(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def encode_corpus(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
                   buckets: int | None = None, block_bytes: int = 8 << 20) -> DataFrame:
     """Encode every text by the ranks of a byte-level BPE, without special tokens.
@@ -77,71 +83,82 @@ def encode_corpus(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     Returns ``id_col`` and ids (array of int), one row for each row. A null or empty text has no
     ids, repeated rows are encoded each, a null id stays null, and other columns are not read.
     The vocabulary is dealt to ``buckets`` tasks (the session's shuffle partitions by default).
+    ``docs`` is read twice and must give the same rows in the same partitions each time, as a
+    written table does; the job fails if it does not.
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = docs.schema[id_col].dataType
-    # A row holds either a block's documents (bucket null in "part") or some of its words.
+    # A row holds either a block's documents (words null) or some of its words. Both have a
+    # checksum of all words of the block.
     rows = T.StructType([T.StructField("block", T.LongType()), T.StructField("bucket", T.IntegerType()),
-                         T.StructField("keys", T.ArrayType(id_type)), T.StructField("codes", T.BinaryType()),
-                         T.StructField("sizes", T.BinaryType()), T.StructField("words", T.BinaryType())])
+                         T.StructField("check", T.LongType()), T.StructField("keys", T.ArrayType(id_type)),
+                         T.StructField("codes", T.BinaryType()), T.StructField("sizes", T.BinaryType()),
+                         T.StructField("words", T.BinaryType())])
+
+    def explode(make_rows):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n = 0
+            for batch in batches:
+                for row, texts, _ in text_blocks(batch, 1, block_bytes, whole=True):
+                    keys = batch.column(0).slice(row, len(texts))
+                    odd = has_double_spaces(texts)
+                    for some, split in ((~odd, split_at_spaces), (odd, split_with_care)):
+                        if some.any():
+                            words, codes, offsets = split(texts.filter(pa.array(some)))
+                            spelled = [w.encode() for w in words]
+                            check = crc32(b"\xff".join(spelled))
+                            block = (batch.column(2)[0].as_py() << 33) + n
+                            yield make_rows(block, check, keys.filter(pa.array(some)), spelled, codes, offsets)
+                            n += 1
+        return run
+
+    def document_rows(block: int, check: int, keys: pa.Array, spelled: list[bytes], codes: np.ndarray,
+                      offsets: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([
+            pa.array([block]), pa.array([None], pa.int32()), pa.array([check]),
+            pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys), pa.array([pack(codes)], pa.binary()),
+            pa.array([pack(np.diff(offsets))], pa.binary()), pa.array([None], pa.binary())], names=rows.names)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for row, texts, _ in text_blocks(batch, 1, block_bytes, whole=True):
-                keys = batch.column(0).slice(row, len(texts))
-                odd = has_double_spaces(texts)
-                for some, split in ((~odd, split_at_spaces), (odd, split_with_care)):
-                    if some.any():
-                        yield block_rows(block, keys.filter(pa.array(some)), split(texts.filter(pa.array(some))))
-                        block += 1
-
-    def block_rows(block: int, keys: pa.Array, split: tuple) -> pa.RecordBatch:
-        words, codes, offsets = split
-        spelled = [w.encode() for w in words]
-        bucket = np.fromiter(map(crc32, spelled), np.int64, len(words)) % buckets
+    def word_rows(block: int, check: int, keys: pa.Array, spelled: list[bytes], codes: np.ndarray,
+                  offsets: np.ndarray) -> pa.RecordBatch:
+        bucket = np.fromiter(map(crc32, spelled), np.int64, len(spelled)) % buckets
         order = np.argsort(bucket, kind="stable")
         starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        parts = [order[a:b] for a, b in zip(starts[:-1], starts[1:])]
-        used = [i for i, p in enumerate(parts) if len(p)]
-        sizes = np.fromiter(map(len, spelled), np.int64, len(words))
-        n = len(used)
-        lists = pa.ListArray.from_arrays(pa.array([0] * (n + 1) + [len(keys)], pa.int32()), keys)
+        parts = {i: order[a:b] for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])) if b > a}
+        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        n = len(parts)
         return pa.record_batch([
-            pa.array([block] * (n + 1)), pa.array([*used, block % buckets], pa.int32()), lists,
-            pa.array([*(pack(parts[i]) for i in used), pack(codes)], pa.binary()),
-            pa.array([*(pack(sizes[parts[i]]) for i in used), pack(np.diff(offsets))], pa.binary()),
-            pa.array([*(b"".join([spelled[j] for j in parts[i]]) for i in used), None], pa.binary()),
-        ], names=rows.names)
+            pa.array([block] * n), pa.array(list(parts), pa.int32()), pa.array([check] * n),
+            pa.array([None] * n, pa.list_(keys.type)), pa.array([pack(p) for p in parts.values()], pa.binary()),
+            pa.array([pack(sizes[p]) for p in parts.values()], pa.binary()),
+            pa.array([pack_text(b"".join([spelled[j] for j in p])) for p in parts.values()], pa.binary())],
+            names=rows.names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace words by their ids; a block's own row passes."""
-        bpe, known = encoding(ranks), word_cache(ranks)
+        """Replace the words of one part of the vocabulary by their ids."""
+        bpe, known = encoding(ranks), {}
         for batch in batches:
             all_sizes, all_ids = [], []
-            for sizes, words in zip(batch.column(4), batch.column(5)):
-                if (text := words.as_py()) is None:
-                    all_sizes.append(sizes.as_py())
-                    all_ids.append(None)
-                    continue
-                ends = np.cumsum(unpack(sizes.as_py())).tolist()
-                out = []
+            for sizes, words in zip(batch.column("sizes"), batch.column("words")):
+                text, ends, out = unpack_text(words.as_py()), np.cumsum(unpack(sizes.as_py())).tolist(), []
                 for word in map(text.__getitem__, map(slice, [0, *ends[:-1]], ends)):
                     if (ids := known.get(word)) is None:
                         ids = np.array(bpe.encode_ordinary(word.decode()), "<u4").tobytes()
-                        if len(known) >= CACHE_WORDS:
+                        if len(known) >= KNOWN_WORDS:
                             known.clear()
-                        if len(word) < 64:
+                        if len(word) < 256:
                             known[word] = ids
                     out.append(ids)
                 all_sizes.append(pack(np.fromiter(map(len, out), np.int64, len(out)) // 4))
                 all_ids.append(pack(np.frombuffer(b"".join(out), "<u4")))
-            yield pa.record_batch([*batch.columns[:4], pa.array(all_sizes, pa.binary()), pa.array(all_ids, pa.binary())],
+            yield pa.record_batch([*batch.columns[:5], pa.array(all_sizes, pa.binary()), pa.array(all_ids, pa.binary())],
                                   names=rows.names)
 
     def reassemble(group: pa.Table) -> pa.Table:
         """Put the ids of one block's words where the words stood."""
         own, places, lengths, values = None, [], [], []
+        if len(group["check"].unique()) > 1 or group["words"].null_count != 1:
+            raise ValueError("the texts changed between two reads; write them to a table first")
         for row in range(group.num_rows):
             codes, sizes = unpack(group["codes"][row].as_py()), unpack(group["sizes"][row].as_py())
             if (ids := group["words"][row].as_py()) is None:
@@ -161,8 +178,10 @@ def encode_corpus(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
                         names=[id_col, "ids"])
 
     out = T.StructType([docs.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return (docs.select(id_col, text_col).mapInArrow(explode, rows).repartition(buckets, "bucket")
-            .mapInArrow(encode, rows).groupBy("block").applyInArrow(reassemble, out))
+    texts = docs.select(id_col, text_col, F.spark_partition_id().alias("part"))
+    words = texts.mapInArrow(explode(word_rows), rows).repartitionById(buckets, "bucket").mapInArrow(encode, rows)
+    return (words.unionByName(texts.mapInArrow(explode(document_rows), rows))
+            .groupBy("block").applyInArrow(reassemble, out))
 
 
 def decode_corpus(encoded: DataFrame, ranks: str, ids_col: str = "ids") -> DataFrame:
