@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from aircast.llm.encoding import text_blocks
 from aircast.llm.hashing import RollingHash, text_bytes
+from aircast.llm.ranking import place_rows
+from aircast.sources.sinks import stage
 
 TRIGGER = 24
 # Phrases of one trigger beyond so many are compared in several tasks.
@@ -99,6 +101,17 @@ def repeated_suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
                                    pa.array(first + inner[b] - inner[a] + length)], names=["doc", "kind", "first", "end"])
 
 
+def number_texts(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with a doc of its own for each text, where different texts share an id or have none.
+
+    Texts of one id follow each other in the order of their hashes. Unique ids stay as they are."""
+    texts = keyed.select("doc", "hash").distinct()
+    if texts.groupBy("doc").count().where("count > 1").isEmpty():
+        return keyed
+    numbers = place_rows(stage(texts, "text-ids"), ["doc", "hash"]).select("doc", "hash", "place")
+    return keyed.join(numbers, ["doc", "hash"]).withColumn("doc", F.col("place")).select(*keyed.columns)
+
+
 def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes that also starts earlier.
@@ -107,15 +120,16 @@ def remove_repeats(docs: DataFrame, carry: list[str], length: int = 100, id_col:
     all are judged on the texts as given. Returns row (the columns ``carry``), n_bytes, n_removed,
     n_spans (removed runs), kept (UTF-8 bytes) and kept_sha256, one row for each row. A null text
     counts as empty, and a null id comes before all others. Rows alike in id and text are one
-    text and get the same result; texts that only share an id are told apart. ``length`` is from
-    24 to 65558 bytes.
+    text and get the same result; texts that only share an id are told apart, and one of them is
+    the earlier. ``length`` is from 24 to 65558 bytes.
     """
     if not TRIGGER <= length <= LONGEST:
         raise ValueError(f"length must be from {TRIGGER} to {LONGEST}, not {length}")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
-                        F.xxhash64(text).bitwiseAND(0xFFFF).alias("kind"), text.alias("text"),
-                        F.struct(*[docs[c] for c in carry]).alias("row"))
+    keyed = number_texts(docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.xxhash64(text).alias("hash"),
+        text.alias("text"), F.struct(*[docs[c] for c in carry]).alias("row")))
+    keyed = keyed.select("doc", F.col("hash").bitwiseAND(0xFFFF).alias("kind"), "text", "row")
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -76,6 +76,15 @@ def test_rows_of_one_text_are_not_repeats_of_each_other(spark):
     same(cut.select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"), repeats(ROWS) * 2)
 
 
+def test_thousands_of_texts_without_an_id_or_with_the_same(spark):
+    clean = [" ".join(f"{n}x{i}" for i in range(k)) for n in range(1500) for k in (2, 40)]
+    passage = " ".join(f"again{i}" for i in range(30))
+    rows = [(n % 2 or None, text) for n, text in enumerate(clean)] + [(7, f"{passage} one"), (8, f"two {passage}")]
+    cut = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), ["doc_id"])
+    assert {(r.row.doc_id, r.n_removed) for r in cut.where("n_removed > 0").collect()} == {(8, len(passage))}
+    assert cut.count() == len(rows)
+
+
 def test_long_repeated_passages(spark):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
     cut = passages.remove_repeats(docs, ["doc_id"], length=700)
