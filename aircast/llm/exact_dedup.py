@@ -52,6 +52,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """``docs`` with one row for each distinct text, all columns kept."""
     stay = find_copies(docs, id_col, text_col).where("kept").select(
         F.col(id_col).alias("_stays"), F.col("text_sha256").alias("_sha256")).distinct()
-    hashed = docs.withColumn("_text", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
-    same = hashed[id_col].eqNullSafe(stay["_stays"]) & (hashed["_text"] == stay["_sha256"])
-    return hashed.join(stay, same, "left_semi").dropDuplicates([id_col, "_text"]).drop("_text")
+    hashed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("id"),
+                         F.sha2(F.coalesce(docs[text_col], F.lit("")), 256).alias("sha256"))
+    same = F.col("id").eqNullSafe(F.col("_stays")) & (F.col("sha256") == F.col("_sha256"))
+    return hashed.join(stay, same, "left_semi").dropDuplicates(["id", "sha256"]).select("row.*")
