@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aircast.functions.text import model_names
 from aircast.operators.forecast import finite_or_inf
 from aircast.sources.tables import RUN_COLUMNS
 
@@ -68,7 +69,7 @@ def bakeoff_leaderboard(runs: DataFrame) -> DataFrame:
 
 
 def champion_name(ward_id):
-    return F.concat(F.lit("ward_"), F.lower(ward_id), F.lit("_champion"))
+    return model_names(ward_id, F.lit(None))["champion_name"]
 
 
 def register_champions(champions: DataFrame, versions: DataFrame, as_of) -> DataFrame:
@@ -129,10 +130,10 @@ def backtest_run_records(scores: DataFrame, as_of, owner: str, branch: str, comm
     """Run records of backtest scores: tags, parameters, metrics and any error.
 
     With ``token``, which tells one run of the job from another, run ids are made; else the scores have them."""
-    run_id = F.col("run_id") if token is None else F.substring(F.sha2(F.concat_ws("|", F.col("ward_id"), F.col("model"), F.lit(str(as_of)),
-                                            F.lit(token)), 256), 1, 32)
+    made = F.sha2(F.concat_ws("|", F.col("ward_id"), F.col("model"), F.lit(str(as_of)), F.lit(token)), 256)
+    run_id = F.col("run_id") if token is None else F.substring(made, 1, 32)
     return scores.select(
-        run_id.alias("run_id"), F.concat(F.col("ward_id"), F.lit("__"), F.col("model")).alias("run_name"),
+        run_id.alias("run_id"), model_names(F.col("ward_id"), F.col("model"))["run_name"].alias("run_name"),
         F.to_timestamp(F.lit(as_of)).alias("start_time"), "model", "ward_id",
         F.lit(owner).alias("run_owner"), F.lit(branch).alias("branch"),
         F.lit(commit).alias("git_commit"), F.lit(purpose).alias("run_purpose"),
