@@ -64,19 +64,25 @@ def delivery_summary(receipts: DataFrame) -> DataFrame:
         F.min("delivery_ts").alias("first_ts"), F.max("delivery_ts").alias("last_ts"))
 
 
-def _latest(events: DataFrame, n: int) -> DataFrame:
+def _latest(receipts: DataFrame, ledger: DataFrame, n: int) -> DataFrame:
+    """The ``n`` latest delivery events, ranked.
+
+    Receipts are cut down to the latest that have an alert before they take up the ledger's columns."""
+    newest = [F.col("delivery_ts").desc_nulls_last(), F.col("audit_id").asc_nulls_last(), F.col("alert_key")]
+    # Receipts equal in all three bring the same alerts, so ties stay until the events are ordered.
+    latest = (receipts.select(*RECEIPT_FIELDS).join(ledger.select("alert_key"), "alert_key", "left_semi")
+              .withColumn("_place", F.rank().over(Window.orderBy(*newest))).where(F.col("_place") <= n).drop("_place"))
     # Newest first, then audit id; the remaining columns only make the order total.
-    order = [F.col("delivery_ts").desc_nulls_last(), F.col("audit_id").asc_nulls_last(),
-             *[F.col(c).asc_nulls_first() for c in ("alert_key", "subscription_id", "ward_id",
-                                                    "forecast_date", "daqi_band", "phone_masked",
-                                                    "message_id", "delivery_status")]]
-    top = events.orderBy(*order).limit(n)
+    order = [*newest[:2], *[F.col(c).asc_nulls_first() for c in (
+        "alert_key", "subscription_id", "ward_id", "forecast_date", "daqi_band", "phone_masked", "message_id",
+        "delivery_status", "daqi_label", "latency_ms", "failure_reason")]]
+    top = delivery_events(latest, ledger).orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def message_feed(events: DataFrame, n: int = 12) -> DataFrame:
+def message_feed(receipts: DataFrame, ledger: DataFrame, n: int = 12) -> DataFrame:
     """The ``n`` latest messages for a live feed."""
-    top = _latest(events, n)
+    top = _latest(receipts, ledger, n)
     band_text = F.concat(F.lit("Band "), F.col("daqi_band").cast("string"), F.lit(" ("),
                          F.col("daqi_label"), F.lit(")"))
     return top.select(
@@ -87,9 +93,9 @@ def message_feed(events: DataFrame, n: int = 12) -> DataFrame:
         F.col("delivery_status").alias("status"))
 
 
-def audit_log(events: DataFrame, n: int = 200) -> DataFrame:
+def audit_log(receipts: DataFrame, ledger: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` latest audit events."""
-    return _latest(events, n).select(
+    return _latest(receipts, ledger, n).select(
         "rank", "delivery_ts", "ward_id", "daqi_band", "daqi_label",
         F.col("phone_masked").alias("phone"), "message_id", "delivery_status", "latency_ms",
         "failure_reason")

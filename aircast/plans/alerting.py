@@ -123,11 +123,11 @@ def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def message_feed(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.message_feed(delivery_events(spark, root), 12)
+    return delivery.message_feed(_receipts(spark, root), _ledger(spark, root), 12)
 
 
 def audit_log_recent(spark: SparkSession, root: str) -> DataFrame:
-    return delivery.audit_log(delivery_events(spark, root), 200)
+    return delivery.audit_log(_receipts(spark, root), _ledger(spark, root), 200)
 
 
 def latency_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -189,7 +189,8 @@ FROM delivery_receipts GROUP BY delivery_status"""
 AUDIT_LOG_RECENT_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY delivery_ts DESC NULLS LAST, audit_id, alert_key NULLS FIRST,
          subscription_id NULLS FIRST, ward_id NULLS FIRST, forecast_date NULLS FIRST, daqi_band NULLS FIRST,
-         phone_masked NULLS FIRST, message_id NULLS FIRST, delivery_status NULLS FIRST) AS INTEGER) AS rank,
+         phone_masked NULLS FIRST, message_id NULLS FIRST, delivery_status NULLS FIRST,
+         daqi_label NULLS FIRST, latency_ms NULLS FIRST, failure_reason NULLS FIRST) AS INTEGER) AS rank,
        delivery_ts, ward_id, daqi_band, daqi_label, phone_masked AS phone, message_id,
        delivery_status, latency_ms, failure_reason
 FROM ({DELIVERY_EVENTS_SQL})
@@ -361,7 +362,8 @@ WHERE t.pm25 IS DISTINCT FROM k.pm25 OR t.no2 IS DISTINCT FROM k.no2 OR t.o3 IS
 MESSAGE_FEED_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY delivery_ts DESC NULLS LAST, audit_id, alert_key NULLS FIRST,
          subscription_id NULLS FIRST, ward_id NULLS FIRST, forecast_date NULLS FIRST, daqi_band NULLS FIRST,
-         phone_masked NULLS FIRST, message_id NULLS FIRST, delivery_status NULLS FIRST) AS INTEGER) AS rank,
+         phone_masked NULLS FIRST, message_id NULLS FIRST, delivery_status NULLS FIRST,
+         daqi_label NULLS FIRST, latency_ms NULLS FIRST, failure_reason NULLS FIRST) AS INTEGER) AS rank,
        strftime(delivery_ts, '%H:%M:%S') AS sent, ward_id,
        'Band ' || CAST(daqi_band AS VARCHAR) || ' (' || daqi_label || ')' AS daqi,
        phone_masked AS phone,

@@ -236,22 +236,60 @@ def test_catalog_table_with_comment_and_properties(spark):
     assert spark.table("gold_test_series").count() == 1
 
 
-def test_bounded_state_refuses_days_behind_the_horizon(spark):
-    run = new_run_dir(spark, "test-horizon")
+def test_late_days_are_admitted_and_old_ones_never_repeat(spark):
+    run = new_run_dir(spark, "test-late-days")
     landing, silver, ck = f"{run}/landing", f"{run}/silver", f"{run}/ck"
 
-    def go():
-        q = ingest.start_readings_ingest(stream_folder(spark, landing, "ward_readings", 1), silver, ck,
-                                         state_horizon_days=10)
-        q.awaitTermination()
-        return {(r.ward_id, str(r.reading_date)) for r in ingest.read_silver_readings(spark, silver).collect()}
+    def go(checkpoint=ck):
+        rows = run_ingest(spark, landing, silver, checkpoint).collect()
+        return sorted((r.ward_id, str(r.reading_date), r.pm25) for r in rows)
 
-    land(spark, landing, "f1", [reading("W1", "2025-03-01", "10", "f1.csv", 2, T0),
+    land(spark, landing, "f1", [reading("W1", "2023-12-31", "10", "f1.csv", 2, T0),
                                 reading("W1", "2025-03-20", "12", "f1.csv", 3, T0)])
-    assert go() == {("W1", "2025-03-01"), ("W1", "2025-03-20")}
+    assert go() == [("W1", "2023-12-31", 10.0), ("W1", "2025-03-20", 12.0)]
     later = T0 + dt.timedelta(days=1)
-    # 2025-03-02 lies more than ten days behind the newest day seen: refused with bounded state.
-    land(spark, landing, "f2", [reading("W2", "2025-03-02", "9", "f2.csv", 2, later),
-                                reading("W2", "2025-03-19", "8", "f2.csv", 3, later)])
-    got = go()
-    assert ("W2", "2025-03-19") in got and ("W2", "2025-03-02") not in got
+    land(spark, landing, "f2", [reading("W1", "2023-12-31", "99", "f2.csv", 2, later),
+                                reading("W2", "2019-01-01", "9", "f2.csv", 3, later),
+                                reading("W2", "2019-01-01", "8", "f2.csv", 4, later)])
+    both = [("W1", "2023-12-31", 10.0), ("W1", "2025-03-20", 12.0), ("W2", "2019-01-01", 9.0)]
+    assert go() == both
+    # A file without a usable row, and then a lost checkpoint: everything is read again, nothing repeats.
+    land(spark, landing, "f3", [reading(None, "2019-01-02", "9", "f3.csv", 2, later)])
+    assert go() == both
+    assert go(f"{run}/ck-new") == both
+
+
+def test_current_tables_are_merged_batch_by_batch(spark):
+    run = new_run_dir(spark, "test-current")
+    landing = f"{run}/landing"
+
+    def go(name, rows, checkpoint="ck"):
+        # Made-up residents.
+        df = spark.createDataFrame([dict(zip(("resident_id", "ward_id", "_source_file", "_ingested_at"), r)) for r in rows],
+                                   SCHEMAS["resident_feed"])
+        df.coalesce(1).write.parquet(f"{landing}/{name}")
+        q = ingest.start_residents_ingest(stream_folder(spark, landing, "resident_feed", 1), f"{run}/current",
+                                          f"{run}/{checkpoint}")
+        q.awaitTermination()
+        return {(r.resident_id, r.ward_id) for r in ingest.read_current_residents(spark, f"{run}/current").collect()}
+
+    day = dt.timedelta(days=1)
+    assert go("f1", [("R1", "W1", "f1", T0), ("R2", "W1", "f1", T0), (None, "W1", "f1", T0)]) == {("R1", "W1"), ("R2", "W1")}
+    # R1 moves; an older row of R2 that arrives late changes nothing.
+    assert go("f2", [("R1", "W2", "f2", T0 + day), ("R2", "W9", "f0", T0 - day)]) == {("R1", "W2"), ("R2", "W1")}
+    # Reading every file again gives the same table.
+    assert go("f3", [("R3", None, "f3", T0)], "ck-new") == {("R1", "W2"), ("R2", "W1"), ("R3", None)}
+
+
+def test_latest_messages_skip_orphans_and_keep_ties(spark):
+    from aircast.operators import delivery
+
+    ledger = alerts.stamp(ledger_rows(spark, [("S1", 4), ("S1", 4), ("S2", 5)]), "2026-01-01 12:00:00")
+    hour = dt.timedelta(hours=1)
+    receipts = spark.createDataFrame(
+        [("a0", "unknown", None, "DELIVERED", T0 + 3 * hour, 1, None, T0), ("a1", "k-S1-4", "m2", "FAILED", T0 + hour, 1, None, T0),
+         ("a1", "k-S1-4", "m1", "DELIVERED", T0 + hour, 1, None, T0), ("a2", "k-S2-5", "m3", None, None, 1, None, T0)],
+        SCHEMAS["delivery_receipts"])
+    assert [r.message_id for r in delivery.audit_log(receipts, ledger, 3).orderBy("rank").collect()] == ["m1", "m1", "m2"]
+    assert [r.message_id for r in delivery.audit_log(receipts, ledger, 9).orderBy("rank").collect()] == [
+        "m1", "m1", "m2", "m2", "m3"]
