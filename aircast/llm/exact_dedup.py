@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aircast.sources.sinks import stage
+
+# A text is common if over one in so many rows hold it, so there are fewer common texts than that.
+COMMON = 1000
+# Rows of common texts are dealt over so many keys.
+SPREAD = 1 << 16
 # A chunk ends at the first sentence or line end after its first 1024 characters, or after 8192.
 CHUNK = r"(?s).{1024,8191}?[.!?\n]|.{1,8192}"
 
@@ -41,11 +47,22 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     listed = recipes(docs, id_col, text_col)
     rows = listed.select(F.col(id_col).alias("id"), "recipe", F.sha2("text", 256).alias("text_sha256"))
-    groups = rows.groupBy("recipe").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    sure = F.when(ambiguous_chunks(listed).scalar() > 0, F.raise_error(F.lit("a chunk identifier is ambiguous")))
-    return rows.join(groups, "recipe").select(
-        F.col("id").alias(id_col), "keep_id", "group_size",
-        F.coalesce(sure.cast("boolean"), F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
+    groups = stage(rows.groupBy("recipe").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+                   "copy-groups")
+    total = groups.agg(F.sum("group_size")).first()[0] or 0
+    # Rows of common texts find their group in a broadcast; in the join of the others they match
+    # nothing, and their keys spread them over all tasks.
+    common = groups.where(F.col("group_size") * COMMON > total).select(
+        "recipe", F.struct("keep_id", "group_size").alias("common"))
+    dealt = F.xxhash64("id", F.spark_partition_id()).bitwiseAND(SPREAD - 1) + 1
+    rows = rows.join(F.broadcast(common), "recipe", "left").withColumn(
+        "part", F.when(F.col("common").isNull(), F.lit(0).cast("long")).otherwise(dealt))
+    rest = groups.select("recipe", F.lit(0).cast("long").alias("part"), F.struct("keep_id", "group_size").alias("rest"))
+    ambiguous = F.when(ambiguous_chunks(listed).scalar() > 0, F.raise_error(F.lit("a chunk identifier is ambiguous")))
+    group = F.coalesce("common", "rest")
+    return rows.join(rest, ["recipe", "part"], "left").where(ambiguous.cast("boolean").isNull()).select(
+        F.col("id").alias(id_col), group["keep_id"].alias("keep_id"), group["group_size"].alias("group_size"),
+        F.col("id").eqNullSafe(group["keep_id"]).alias("kept"), "text_sha256")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
