@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-# An index of so many rules at most is sent to every executor; a longer one is joined by token.
-BROADCAST_RULES = 20_000
+# An index of so many rules at most is looked up within each row; a longer one is joined by token,
+# and sent to every executor for that if it has no more than the second number.
+ROW_RULES, BROADCAST_RULES = 256, 20_000
 
 
 def host_of(url: Column) -> Column:
@@ -39,6 +40,38 @@ def rule_table(spark: SparkSession, rules: list[tuple[str, str]]) -> DataFrame:
                         literal_tokens(host, path).alias("tokens"))
 
 
+def rule_index(seen: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """Each rule under its token that is rarest in ``seen``, which has one row for each URL's token."""
+    table = rule_table(seen.sparkSession, rules)
+    wanted = table.select("rule", F.explode("tokens").alias("token"))
+    counts = seen.join(small(wanted.select("token").distinct(), rules), "token").groupBy("token").count()
+    rarest = wanted.join(counts, "token", "left").groupBy("rule").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token"))["token"].alias("token"))
+    return table.join(rarest, "rule").select(
+        "token", F.struct(F.length("rule").alias("size"), "rule", "verdict", "pattern").alias("entry"))
+
+
+def small(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    return F.broadcast(df) if len(rules) <= BROADCAST_RULES else df
+
+
+def best_in_row(urls: DataFrame, index: DataFrame) -> DataFrame:
+    """``urls`` with their longest fitting rule; each row looks its tokens up, and none is moved."""
+    entries = index.groupBy("token").agg(F.collect_list("entry").alias("entries"))
+    lookup = entries.agg(F.map_from_entries(F.collect_list(F.struct("token", "entries")))).scalar()
+    found = F.expr("flatten(filter(transform(tokens, t -> lookup[t]), e -> e IS NOT NULL))")
+    return (urls.withColumn("lookup", lookup).withColumn("candidates", found)
+            .withColumn("best", F.expr("array_max(filter(candidates, c -> target RLIKE c.pattern))")))
+
+
+def best_by_join(urls: DataFrame, index: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """The same for long lists of rules, which are matched once for each distinct URL."""
+    seen = urls.select("url", "target", "tokens").distinct().select("url", "target", F.explode("tokens").alias("token"))
+    best = (seen.join(small(index, rules), "token").where(F.expr("target RLIKE entry.pattern")).groupBy("url")
+            .agg(F.max("entry").alias("best")))
+    return urls.join(best, "url", "left")
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
                default: str = "allow") -> DataFrame:
     """The longest rule that fits each URL, and its verdict.
@@ -47,21 +80,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     the rule's does. Rules are indexed by their token that is rarest among the URLs; only rules
     that share this token with a URL run their pattern on it. Returns ``id_col``, host, path,
     rule (null if none fits) and verdict, one row for each row. A null URL, or one without
-    ``://``, has neither host nor path; other columns are not read.
+    ``://``, has neither host nor path; repeated rows are judged alike, an empty table gives none,
+    and other columns are not read.
     """
-    urls = pages.select(url_col).distinct().select(
-        F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    seen = urls.select("url", F.concat("host", "path").alias("target"),
-                       F.explode(literal_tokens(F.col("host"), F.col("path"))).alias("token"))
-    table = rule_table(pages.sparkSession, rules)
-    small = F.broadcast if len(rules) <= BROADCAST_RULES else lambda df: df
-    wanted = table.select("rule", F.explode("tokens").alias("token"))
-    counts = seen.join(small(wanted.select("token").distinct()), "token").groupBy("token").count()
-    rarest = wanted.join(counts, "token", "left").groupBy("rule").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token"))["token"].alias("token"))
-    index = table.drop("tokens").join(rarest, "rule")
-    best = (seen.join(small(index), "token").where(F.expr("target RLIKE pattern")).groupBy("url")
-            .agg(F.max(F.struct(F.length("rule").alias("size"), "rule", "verdict")).alias("best")))
-    return (pages.select(F.col(id_col), F.col(url_col).alias("url")).join(best, "url", "left")
-            .select(id_col, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
-                    F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+    urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"),
+                        path_of(F.col(url_col)).alias("path"))
+    urls = urls.withColumns({"target": F.concat("host", "path"), "tokens": literal_tokens(F.col("host"), F.col("path"))})
+    index = rule_index(urls.select(F.explode("tokens").alias("token")), rules)
+    judged = best_in_row(urls, index) if len(rules) <= ROW_RULES else best_by_join(urls, index, rules)
+    return judged.select(F.col("id").alias(id_col), "host", "path", F.col("best.rule").alias("rule"),
+                         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

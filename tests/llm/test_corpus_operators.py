@@ -133,6 +133,23 @@ def test_exact_copies(case):
     same(exact_dedup.find_copies(docs), copies(rows))
 
 
+@pytest.mark.parametrize("common", [1000, 4])
+def test_a_third_of_all_rows_are_copies(spark, monkeypatch, common):
+    monkeypatch.setattr(exact_dedup, "COMMON", common)
+    rows = [(i, ("same " * 500, None, f"text {i}", f"pair {i // 6}", "")[i % 5 if i % 3 else 0]) for i in range(300)]
+    rows += rows[:4] + [(None, "text 2"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    same(exact_dedup.find_copies(docs), copies(rows))
+    assert exact_dedup.find_copies(docs.limit(0)).count() == 0
+
+
+def test_an_ambiguous_chunk_identifier_stops_the_job(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "chunk_id", lambda chunk: F.struct(F.length(chunk).alias("a"), F.lit(1).alias("b")))
+    docs = spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string")
+    with pytest.raises(Exception, match="ambiguous"):
+        exact_dedup.find_copies(docs).select("keep_id").collect()
+
+
 def test_byte_bpe_round_trip(case):
     rows, docs = case
     ranks = bpe.rank_table("byte_bpe_50k.tiktoken")
@@ -179,8 +196,14 @@ def test_quality_measures(case):
                       quality.base_failed()), measures(rows))
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("row_rules", [0, 256])
+def test_url_rules(spark, monkeypatch, row_rules):
+    monkeypatch.setattr(url_rules, "ROW_RULES", row_rules)
     pages = list(enumerate([None, "", "no scheme.com/", "http://example.com", "HTTP://A.Example.COM/en/x?q#f", "http://www.example.com/en/",
                             "ftp://b.net/es/1#/es/", "http://notexample.com/en/", "http://b.net/ES/", "http://b.net/es", "http://b.net/es/"]))
     table = spark.createDataFrame([(i, u, "h") for i, u in pages], "page_id long, url string, host string")
     same(url_rules.judge_urls(table, RULES), urls(pages, RULES))
+    again = pages[:6] * 3 + [(None, pages[5][1])]
+    repeated = spark.createDataFrame([(i, u, "h") for i, u in again], "page_id long, url string, host string")
+    same(url_rules.judge_urls(repeated, RULES), urls(again, RULES))
+    assert url_rules.judge_urls(table.limit(0), RULES).count() == 0
