@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: no web UI, UTC wall time, adaptive execution with
 # skew-join splitting and partition coalescing, Arrow batches for the grouped maps,
-# one BLAS thread per Python task and the RocksDB state store for the streaming dedupe.
+# one BLAS thread per Python task and the RocksDB state store for streaming counts.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
