@@ -58,3 +58,9 @@ def test_latest_wins_matches_brute_force(spark, data):
     got = {r.ward: r.v for r in out}
     assert got == brute_latest(data)
     assert len(out) == len(pd.Series([d[0] for d in data]).drop_duplicates())
+
+
+def test_first_wins_deals_rows_before_it_sorts_them(spark):
+    plan = first_wins(frame(spark, [("A", 0, 0, "f1", 1, 1.0)]), ["ward", "day"], ["at", "file", "line"], ["v"])
+    above, below = plan._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
