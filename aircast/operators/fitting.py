@@ -9,6 +9,7 @@ lost when a fit fails.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,6 +23,8 @@ from aircast.families.threads import single_thread_blas
 from aircast.session import ship_package
 
 BASELINE, SEASON = "SeasonalNaive", 7
+# Series fitted at once, where a family can: enough to save calls, few enough for a core's cache.
+TOGETHER = 4
 # What a fit's row keeps of its series.
 KEPT = ("ward_id", "origin", "n_train", "horizon", "tail", "test")
 STATE_COLUMNS = ("ward_id", "family", "origin", "n_train", "train_tail", "frozen_forecast", "fitted", "error")
@@ -56,15 +59,38 @@ def tiled(season: Column, horizon: Column) -> Column:
         F.sequence(F.lit(1), horizon), lambda step: F.get(season, (step - 1) % F.size(season))))
 
 
-def fit_one(known: dict[str, Family], model: str | None, days: list, y: list[float], horizon: int) -> tuple:
-    """(model, forecast, state as text, error) of one family on one series."""
+def fit_together(known: dict[str, Family], rows: list[tuple]) -> dict[tuple[int, str], np.ndarray]:
+    """Forecasts by row and model, of the families that fit several series of one length at once.
+
+    A group that fails is left out: its series are then fitted one by one, each with its own error."""
+    alike, found = defaultdict(list), {}
+    for i, (models, _, y, horizon) in enumerate(rows):
+        for model in models:
+            family = known.get(model)
+            if family and family.raw_fit_many and not family.predict and len(y) >= family.min_obs:
+                alike[model, len(y), horizon].append(i)
+    for (model, _, horizon), at in alike.items():
+        for start in range(0, len(at), TOGETHER):
+            some = at[start:start + TOGETHER]
+            try:
+                found.update(zip([(i, model) for i in some], known[model].fit_many([rows[i][2] for i in some], horizon)))
+            except Exception:
+                continue
+    return found
+
+
+def fit_one(known: dict[str, Family], model: str | None, days: list, y: list[float], horizon: int,
+            yhat: np.ndarray | None = None) -> tuple:
+    """(model, forecast, state as text, error) of one family on one series, unless ``yhat`` is known."""
     try:
         if model not in known:
             raise ValueError(f"unknown forecast family: {model!r}")
         family = known[model]
         if len(y) < family.min_obs:
             raise ValueError(f"too few training rows: {len(y)}, need {family.min_obs}")
-        yhat, state = family.fit(np.array(y), horizon, np.array(days, "datetime64[D]"))
+        state = None
+        if yhat is None:
+            yhat, state = family.fit(np.array(y), horizon, np.array(days, "datetime64[D]"))
         yhat = np.asarray(yhat, dtype=float)
         if len(yhat) != horizon or not np.all(np.isfinite(yhat)):
             raise ValueError("forecast is not finite")
@@ -84,9 +110,10 @@ def fit_series(packed: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         single_thread_blas()
         for batch in batches:
-            rows = zip(*[batch.column(c).to_pylist() for c in ("models", "days", "y", "horizon")])
-            fits = [(i, *fit_one(known, model, *series)) for i, (models, *series) in enumerate(rows)
-                    for model in models]
+            rows = list(zip(*[batch.column(c).to_pylist() for c in ("models", "days", "y", "horizon")]))
+            ready = fit_together(known, rows)
+            fits = [(i, *fit_one(known, model, *series, ready.get((i, model))))
+                    for i, (models, *series) in enumerate(rows) for model in models]
             at, *found = zip(*fits) if fits else [()] * 5
             kept = batch.select(list(KEPT)).take(pa.array(at, pa.int64()))
             yield pa.RecordBatch.from_arrays(

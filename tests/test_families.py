@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from aircast.families import FAMILIES
+from aircast.families import FAMILIES, ets
 from aircast.families.mlp import n_params
 from aircast.operators import fitting
 
@@ -84,3 +84,28 @@ def test_grouped_fits_ignore_row_order_and_other_series(spark):
     assert a == b
     assert all(a[("A", f)] == alone[("A", f)] for f in fams)
     assert all(a[("C", f)][1] for f in fams) and all(a[("A", f)][1] is None for f in fams)
+
+
+def test_every_order_shares_one_long_autoregression(monkeypatch):
+    solved, plain = [], np.linalg.lstsq
+    monkeypatch.setattr(np.linalg, "lstsq", lambda *a, **k: solved.append(1) or plain(*a, **k))
+    y = 30 + np.random.default_rng(4).normal(0, 3, 300)
+    FAMILIES["AutoARIMA"].fit(y, 7)
+    assert len(solved) < 36  # there are 36 candidate orders
+
+
+def test_all_smoothing_forms_run_in_one_pass(monkeypatch):
+    passes, plain = [], ets._run
+    monkeypatch.setattr(ets, "_run", lambda *a: passes.append(1) or plain(*a))
+    FAMILIES["AutoETS"].fit(np.arange(60.0), 7)
+    assert len(passes) == 1
+
+
+def test_networks_trained_together_equal_those_trained_alone():
+    rng = np.random.default_rng(5)
+    ys = [list(20 + rng.normal(0, 3, n)) for n in (80, 90, 80, 80, 30, 80, 80)]
+    rows = [(["Keras", "Prophet"], None, y, 7) for y in ys]
+    found = fitting.fit_together(FAMILIES, rows)
+    assert set(found) == {(i, "Keras") for i in (0, 1, 2, 3, 5, 6)}
+    for (i, _), yhat in found.items():
+        assert np.allclose(yhat, FAMILIES["Keras"].fit(ys[i], 7)[0], rtol=1e-9)
