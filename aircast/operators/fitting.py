@@ -24,7 +24,7 @@ from aircast.session import ship_package
 
 BASELINE, SEASON = "SeasonalNaive", 7
 # Series fitted at once, where a family can: enough to save calls, few enough for a core's cache.
-TOGETHER = 4
+TOGETHER = 8
 # What a fit's row keeps of its series.
 KEPT = ("ward_id", "origin", "n_train", "horizon", "tail", "test")
 STATE_COLUMNS = ("ward_id", "family", "origin", "n_train", "train_tail", "frozen_forecast", "fitted", "error")
@@ -59,15 +59,15 @@ def tiled(season: Column, horizon: Column) -> Column:
         F.sequence(F.lit(1), horizon), lambda step: F.get(season, (step - 1) % F.size(season))))
 
 
-def fit_together(known: dict[str, Family], rows: list[tuple]) -> dict[tuple[int, str], np.ndarray]:
-    """Forecasts by row and model, of the families that fit several series of one length at once.
+def fit_together(known: dict[str, Family], rows: list[tuple]) -> dict[tuple[int, str], np.ndarray | dict]:
+    """States by row and model, or forecasts without ``predict``, of families that fit several series at once.
 
     A group that fails is left out: its series are then fitted one by one, each with its own error."""
     alike, found = defaultdict(list), {}
     for i, (models, _, y, horizon) in enumerate(rows):
         for model in models:
             family = known.get(model)
-            if family and family.raw_fit_many and not family.predict and len(y) >= family.min_obs:
+            if family and family.raw_fit_many and len(y) >= family.min_obs:
                 alike[model, len(y), horizon].append(i)
     for (model, _, horizon), at in alike.items():
         for start in range(0, len(at), TOGETHER):
@@ -80,17 +80,20 @@ def fit_together(known: dict[str, Family], rows: list[tuple]) -> dict[tuple[int,
 
 
 def fit_one(known: dict[str, Family], model: str | None, days: list, y: list[float], horizon: int,
-            yhat: np.ndarray | None = None) -> tuple:
-    """(model, forecast, state as text, error) of one family on one series, unless ``yhat`` is known."""
+            ready: np.ndarray | dict | None = None) -> tuple:
+    """(model, forecast, state as text, error) of one family on one series.
+
+    ``ready`` is what ``fit_together`` found for it, if anything."""
     try:
         if model not in known:
             raise ValueError(f"unknown forecast family: {model!r}")
         family = known[model]
         if len(y) < family.min_obs:
             raise ValueError(f"too few training rows: {len(y)}, need {family.min_obs}")
-        state = None
-        if yhat is None:
+        if ready is None:
             yhat, state = family.fit(np.array(y), horizon, np.array(days, "datetime64[D]"))
+        else:
+            yhat, state = (family.predict(ready, horizon), ready) if family.predict else (ready, None)
         yhat = np.asarray(yhat, dtype=float)
         if len(yhat) != horizon or not np.all(np.isfinite(yhat)):
             raise ValueError("forecast is not finite")

@@ -109,3 +109,14 @@ def test_networks_trained_together_equal_those_trained_alone():
     assert set(found) == {(i, "Keras") for i in (0, 1, 2, 3, 5, 6)}
     for (i, _), yhat in found.items():
         assert np.allclose(yhat, FAMILIES["Keras"].fit(ys[i], 7)[0], rtol=1e-9)
+
+
+def test_series_smoothed_together_equal_those_smoothed_alone(monkeypatch):
+    rng = np.random.default_rng(6)
+    ys = [list(20 + rng.normal(0, 3, n)) for n in (80, 90, 80, 80, 10)]
+    passes, plain = [], ets._run
+    monkeypatch.setattr(ets, "_run", lambda *a: passes.append(1) or plain(*a))
+    found = fitting.fit_together(FAMILIES, [(["AutoETS"], None, y, 7) for y in ys])
+    assert set(found) == {(i, "AutoETS") for i in range(4)} and len(passes) == 2  # one for each length
+    for (i, _), state in found.items():
+        assert state == FAMILIES["AutoETS"].fit(ys[i], 7)[1]
