@@ -22,8 +22,9 @@ def hampel(y: np.ndarray, window: int = WINDOW, k: float = K) -> np.ndarray:
     half = window // 2
     padded = np.pad(y, half, mode="edge")
     views = np.lib.stride_tricks.sliding_window_view(padded, 2 * half + 1)
-    med = np.median(views, axis=1)
-    mad = 1.4826 * np.median(np.abs(views - med[:, None]), axis=1)
+    # A window has an odd number of values, so its median is the middle one.
+    med = np.sort(views, axis=1)[:, half]
+    mad = 1.4826 * np.sort(np.abs(views - med[:, None]), axis=1)[:, half]
     floor = 1.4826 * np.median(np.abs(y - np.median(y))) * 0.1 + 1e-9
     out = y.copy()
     bad = np.abs(y - med) > k * np.maximum(mad, floor)

@@ -120,3 +120,10 @@ def test_series_smoothed_together_equal_those_smoothed_alone(monkeypatch):
     assert set(found) == {(i, "AutoETS") for i in range(4)} and len(passes) == 2  # one for each length
     for (i, _), state in found.items():
         assert state == FAMILIES["AutoETS"].fit(ys[i], 7)[1]
+
+
+def test_orders_are_ranked_by_one_solve_for_each_longest_lag(monkeypatch):
+    solved, plain = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda *a: solved.append(1) or plain(*a))
+    FAMILIES["AutoARIMA"].fit(30 + np.random.default_rng(7).normal(0, 3, 300), 7)
+    assert len(solved) == 4  # longest lags of 0, 1, 2 and 7 days
